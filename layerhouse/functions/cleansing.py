@@ -156,10 +156,9 @@ def prefer(primary: ColumnOrName, fallback: ColumnOrName, sentinel: str) -> Colu
 
 
 def leading_space(c: ColumnOrName) -> Column:
-    """True where text differs from its trimmed form under a comparison
-    that ignores trailing spaces, i.e. where it starts with a space."""
-    c = col(c)
-    return F.rtrim(c) != F.trim(c)
+    """True where text starts with a space: it differs from its trimmed form
+    under a comparison that ignores trailing spaces."""
+    return col(c).startswith(" ")
 
 
 def age_band(birth: ColumnOrName, on: ColumnOrName) -> Column:

@@ -82,10 +82,10 @@ def rows_of_spark(df, cols=None):
 
 
 def rows_of_duck(con, sql, cols):
-    rel = con.sql(sql)
-    names = rel.columns
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
     idx = [names.index(c) for c in cols]
-    return Counter(tuple(_norm(r[i]) for i in idx) for r in rel.fetchall())
+    return Counter(tuple(_norm(r[i]) for i in idx) for r in cur.fetchall())
 
 
 def assert_same_rows(df, con, sql, cols=None):
@@ -95,3 +95,7 @@ def assert_same_rows(df, con, sql, cols=None):
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} rows extra, e.g. {list(extra)[:3]}")
+
+
+def scalar(con, sql):
+    return con.execute(sql).fetchall()[0][0]
