@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LAYERS = ("bronze", "silver", "gold")
+LAYERS = ("bronze", "silver", "gold", "audit")
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -31,6 +31,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("mode", T.StringType()),
 ])
 
 
@@ -42,6 +43,7 @@ class Commit:
     version: str
     row_count: int
     committed_at: _dt.datetime
+    mode: str = "replace"
 
 
 class Warehouse:
@@ -74,11 +76,13 @@ class Warehouse:
         rows = self.spark.read.parquet(path).count()
         return version, rows
 
-    def commit(self, run_id: str, entries: list[tuple[str, str, str, int]]) -> list[Commit]:
+    def commit(self, run_id: str, entries: list[tuple[str, str, str, int]],
+               mode: str = "replace") -> list[Commit]:
         """Atomically publish staged versions: ``entries`` are
-        (layer, table, version, row_count)."""
+        (layer, table, version, row_count).  ``replace`` makes each version
+        the whole table; ``append`` adds its rows to the current ones."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        commits = [Commit(run_id, layer, table, version, rows, now)
+        commits = [Commit(run_id, layer, table, version, rows, now, mode)
                    for layer, table, version, rows in entries]
         (self.spark.createDataFrame([tuple(c.__dict__.values()) for c in commits], COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").json(self.commit_path))
@@ -100,21 +104,44 @@ class Warehouse:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
-        out = [Commit(**r.asDict()) for r in rows]
+        out = [Commit(**{**r.asDict(), "mode": r["mode"] or "replace"}) for r in rows]
         return sorted(out, key=lambda c: (c.committed_at, c.version))
 
     def current(self) -> dict[tuple[str, str], Commit]:
         latest: dict[tuple[str, str], Commit] = {}
         for c in self.commits():
-            latest[(c.layer, c.table_name)] = c
+            if c.mode == "replace":
+                latest[(c.layer, c.table_name)] = c
         return latest
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        """Newest committed version of a table."""
-        c = self.current().get((layer, table))
-        if c is None:
+    def parts(self, layer: str, table: str) -> list[Commit]:
+        """Commits making up a table now: its last full version and every
+        append after it."""
+        out: list[Commit] = []
+        for c in self.commits():
+            if (c.layer, c.table_name) != (layer, table):
+                continue
+            out = [c] if c.mode == "replace" else out + [c]
+        return out
+
+    def exists(self, layer: str, table: str) -> bool:
+        return bool(self.parts(layer, table))
+
+    def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """The committed rows of a table.  With ``schema``, a table that was
+        never written reads as empty."""
+        parts = self.parts(layer, table)
+        if not parts:
+            if schema is not None:
+                return self.spark.createDataFrame([], schema)
             raise LookupError(f"{layer}.{table} has no committed version under {self.root}")
-        return self.spark.read.parquet(self.table_path(layer, table, c.version))
+        paths = [self.table_path(layer, table, c.version) for c in parts]
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
+
+    def append(self, df: DataFrame, layer: str, table: str, run_id: str) -> Commit:
+        version, rows = self.stage(df, layer, table, run_id)
+        return self.commit(run_id, [(layer, table, version, rows)], mode="append")[0]
 
     def publish_views(self, layer: str, tables: list[str] | tuple[str, ...]) -> None:
         """Register each table's current version as temp view ``<layer>_<table>``."""
