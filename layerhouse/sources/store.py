@@ -1,7 +1,7 @@
 """Layered table storage with atomic full refresh.
 
 Each write of a table goes to a new, never reused folder
-``<root>/<layer>/<table>/v=<version>``.  The write becomes visible only when
+``<root>/<layer>/<table>/version-<version>``.  The write becomes visible only when
 a commit record naming that folder is appended to ``<root>/_commits``.  A
 commit is one Spark write job, so either all of its records appear or none
 do; several tables committed together (the three gold objects) therefore
@@ -57,7 +57,7 @@ class Warehouse:
     def table_path(self, layer: str, table: str, version: str) -> str:
         if layer not in LAYERS:
             raise ValueError(f"unknown layer {layer!r}")
-        return f"{self.root}/{layer}/{table}/v={version}"
+        return f"{self.root}/{layer}/{table}/version-{version}"
 
     @property
     def commit_path(self) -> str:
@@ -76,14 +76,14 @@ class Warehouse:
         rows = self.spark.read.parquet(path).count()
         return version, rows
 
-    def commit(self, run_id: str, entries: list[tuple[str, str, str, int]],
-               mode: str = "replace") -> list[Commit]:
+    def commit(self, run_id: str, entries: list[tuple], mode: str = "replace") -> list[Commit]:
         """Atomically publish staged versions: ``entries`` are
-        (layer, table, version, row_count).  ``replace`` makes each version
-        the whole table; ``append`` adds its rows to the current ones."""
+        (layer, table, version, row_count[, mode]).  ``replace`` makes a
+        version the whole table; ``append`` adds its rows to the current
+        ones.  ``mode`` applies to entries that do not name their own."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        commits = [Commit(run_id, layer, table, version, rows, now, mode)
-                   for layer, table, version, rows in entries]
+        commits = [Commit(run_id, e[0], e[1], e[2], e[3], now, e[4] if len(e) > 4 else mode)
+                   for e in entries]
         (self.spark.createDataFrame([tuple(c.__dict__.values()) for c in commits], COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").json(self.commit_path))
         return commits
