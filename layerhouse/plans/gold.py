@@ -29,8 +29,9 @@ STAR_COLUMNS = ["order_number", "order_date", "sales", "quantity", "price", "pro
                 "customer_number", "country", "gender"]
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """CRM customers enriched with ERP birth date, gender and country.
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Rows of the customer dimension before numbering: CRM customers
+    enriched with ERP birth date, gender and country.
 
     Unmatched customers stay; a customer matching k demographic and m
     location rows gives k*m rows, as the source systems deliver them.
@@ -51,14 +52,20 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("cst_create_date").alias("create_date"),
         "dwh_create_date",
     )
+    return rows
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The customer dimension: its rows numbered 1..N by customer id."""
+    rows = customer_rows(customers, demographics, locations)
     return assign_surrogate_keys(rows, [F.col("customer_id")], "customer_key").select(
         *DIM_CUSTOMER_COLUMNS)
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions enriched with category, subcategory and
-    maintenance.  The category lookup is a fixed list of a few dozen rows,
-    so it is broadcast."""
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Rows of the product dimension before numbering: current product
+    versions enriched with category, subcategory and maintenance.  The
+    category lookup is a fixed list of a few dozen rows, so it is broadcast."""
     g = categories.select(F.col("id").alias("g_id"), "cat", "subcat",
                           F.col("maintenance").alias("g_maintenance"))
     joined = left_join_text(current_versions(products, "prd_end_dt"), g, "cat_id", "g_id",
@@ -75,6 +82,12 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_start_dt").alias("start_date"),
         "dwh_create_date",
     )
+    return rows
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The product dimension: its rows numbered 1..N by product id."""
+    rows = product_rows(products, categories)
     return assign_surrogate_keys(rows, [F.col("product_id")], "product_key").select(
         *DIM_PRODUCT_COLUMNS)
 
@@ -114,6 +127,33 @@ def star_join(fact: DataFrame, products: DataFrame, customers: DataFrame) -> Dat
     return out.select(*STAR_COLUMNS)
 
 
+def star_rows_by_natural_keys(sales: DataFrame, products: DataFrame, customers: DataFrame,
+                              extra_customer_cols: tuple[str, ...] = ()) -> DataFrame:
+    """The star join without surrogate keys.
+
+    Every fact row's keys were taken from exactly one product row and one
+    customer row matched on natural keys, so joining sales lines to the
+    un-numbered dimension rows on those natural keys yields the same rows
+    as fact-to-dimension joins on surrogate keys, without numbering or
+    freezing either dimension.  ``products`` and ``customers`` are the
+    outputs of ``product_rows`` and ``customer_rows``.
+    """
+    p = products.select(F.col("product_number").alias("_p_number"), "product_name", "category",
+                        "subcategory", "product_line")
+    c = customers.select(F.col("customer_id").alias("_c_id"), "customer_number", "country", "gender",
+                         *extra_customer_cols)
+    with_p = left_join_text(sales, p, "sls_prd_key", "_p_number")
+    with_c = with_p.join(c, with_p["sls_cust_id"] == c["_c_id"], "left")
+    return with_c.select(*extra_customer_cols,
+        F.col("sls_ord_num").alias("order_number"),
+        F.col("sls_order_dt").alias("order_date"),
+        F.col("sls_sales").alias("sales"),
+        F.col("sls_quantity").alias("quantity"),
+        F.col("sls_price").alias("price"),
+        F.col("_p_number").alias("product_number"), "product_name", "category", "subcategory",
+        "product_line", F.col("_c_id").alias("customer_id"), "customer_number", "country", "gender")
+
+
 def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The three gold objects from the stamped silver tables."""
     dc = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])

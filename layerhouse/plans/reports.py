@@ -20,6 +20,7 @@ from layerhouse.operators.dedup import latest_per_key
 from layerhouse.operators.history import current_versions
 from layerhouse.operators.joins import anti_join_text, left_join_text
 from layerhouse.operators.ranking import count_beyond, rank_desc
+from layerhouse.plans import gold as G
 from layerhouse.plans import silver as S
 from layerhouse.plans import warehouse as W
 from layerhouse.plans.statements import over_layers
@@ -264,17 +265,17 @@ def category_share_by_country(spark: SparkSession, source_dir: str) -> DataFrame
     return category_share_of(W.star_rows(spark, source_dir))
 
 
-def age_band_revenue_of(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    c = customers.select(F.col("customer_key").alias("_ck"), "birth_date")
-    rows = fact.join(c, fact["customer_key"] == c["_ck"], "left")
-    return (rows.groupBy(C.age_band("birth_date", "order_date").alias("age_band"))
+def age_band_revenue_of(star: DataFrame) -> DataFrame:
+    """``star`` carries each fact row's customer ``birth_date``."""
+    return (star.groupBy(C.age_band("birth_date", "order_date").alias("age_band"))
             .agg(_sum0("sales").alias("revenue"), F.count(F.lit(1)).alias("line_count")))
 
 
 def revenue_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and lines by the customer's age band on the order date."""
-    g = W.gold_tables(spark, source_dir)
-    return age_band_revenue_of(g["fact_sales"], g["dim_customers"])
+    sales, products, customers = W.dimension_rows(spark, source_dir)
+    return age_band_revenue_of(G.star_rows_by_natural_keys(sales, products, customers,
+                                                           extra_customer_cols=("birth_date",)))
 
 
 def demographic_summary_of(customers: DataFrame, as_of: _dt.date) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerhouse.functions import cleansing as C
+from layerhouse.operators import columns as O
 from layerhouse.operators.dedup import latest_per_key
 from layerhouse.operators.history import derive_end_dates
 
@@ -33,18 +34,15 @@ VERSION_TIEBREAK = ["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line"]
 
 def clean_customer_attributes(df: DataFrame) -> DataFrame:
     """Names trimmed (tabs kept), marital status and gender decoded."""
-    return df.withColumns({
-        "cst_firstname": F.trim("cst_firstname"),
-        "cst_lastname": F.trim("cst_lastname"),
-        "cst_marital_status": C.marital_status("cst_marital_status"),
-        "cst_gndr": C.crm_gender("cst_gndr"),
-    })
+    df = O.trim_columns(df, ["cst_firstname", "cst_lastname"])
+    df = O.standardize(df, "cst_marital_status", C.MARITAL_STATUS_LABELS, C.UNKNOWN_CUSTOMER)
+    return O.standardize(df, "cst_gndr", C.GENDER_LABELS, C.UNKNOWN_CUSTOMER)
 
 
 def silver_customers(crm_cust_info: DataFrame) -> DataFrame:
     """Drop NULL ids, keep the newest row per customer id (NULL create date
     lowest; ties go to the latest delivery), then clean attributes."""
-    raw = crm_cust_info.where(F.col("cst_id").isNotNull())
+    raw = O.drop_null_keys(crm_cust_info, ["cst_id"])
     has_ts = "extract_ts" in raw.columns
     order = [F.col("cst_create_date")] + ([F.col("extract_ts")] if has_ts else [])
     latest = latest_per_key(raw, ["cst_id"], order)
@@ -57,16 +55,9 @@ def silver_products(crm_prd_info: DataFrame) -> DataFrame:
     whose category changes keeps one history."""
     with_end = derive_end_dates(crm_prd_info.drop("prd_end_dt"), C.text_key("prd_key"),
                                 "prd_start_dt", VERSION_TIEBREAK, end="prd_end_dt")
-    return with_end.select(
-        "prd_id",
-        C.category_id("prd_key").alias("cat_id"),
-        C.product_number("prd_key").alias("prd_key"),
-        "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
-        C.product_line("prd_line").alias("prd_line"),
-        "prd_start_dt",
-        "prd_end_dt",
-    )
+    split = O.split_composite_key(with_end, "prd_key", "cat_id")
+    filled = O.fill_missing(split, {"prd_cost": 0})
+    return O.standardize(filled, "prd_line", C.PRODUCT_LINE_LABELS, C.UNKNOWN).select(*PRODUCT_COLUMNS)
 
 
 def silver_sales_columns() -> dict:
@@ -93,13 +84,13 @@ def silver_sales(crm_sales_details: DataFrame, keep: tuple[str, ...] = ()) -> Da
 
 
 def silver_demographics(erp_cust_az12: DataFrame) -> DataFrame:
-    return erp_cust_az12.select(C.strip_nas_prefix("cid").alias("cid"), "bdate",
-                                C.erp_gender("gen").alias("gen"))
+    stripped = O.strip_key_prefix(erp_cust_az12, "cid")
+    return stripped.withColumn("gen", C.erp_gender("gen")).select(*DEMOGRAPHIC_COLUMNS)
 
 
 def silver_locations(erp_loc_a101: DataFrame) -> DataFrame:
-    return erp_loc_a101.select(C.remove_hyphens("cid").alias("cid"),
-                               C.country("cntry").alias("cntry"))
+    dehyphenated = O.remove_key_separators(erp_loc_a101, "cid")
+    return dehyphenated.withColumn("cntry", C.country("cntry")).select(*LOCATION_COLUMNS)
 
 
 def silver_categories(erp_px_cat_g1v2: DataFrame) -> DataFrame:

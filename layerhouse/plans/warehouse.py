@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layerhouse.functions import cleansing as C
 from layerhouse.plans import gold as G
 from layerhouse.plans import silver as S
 from layerhouse.sources.extracts import read_source, read_sources
@@ -31,9 +32,19 @@ def gold_tables(spark: SparkSession, source_dir: str,
     return G.build_gold(silver_tables(spark, source_dir, at))
 
 
+def dimension_rows(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(silver sales, product rows, customer rows): the star's inputs with
+    the dimensions not yet numbered."""
+    s = silver_tables(spark, source_dir)
+    products = G.product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    customers = G.customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    return s["crm_sales_details"], products, customers
+
+
 def star_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = gold_tables(spark, source_dir)
-    return G.star_join(g["fact_sales"], g["dim_products"], g["dim_customers"])
+    """The star join's rows, read by natural keys (see
+    ``gold.star_rows_by_natural_keys``)."""
+    return G.star_rows_by_natural_keys(*dimension_rows(spark, source_dir))
 
 
 # -- silver ---------------------------------------------------------------
@@ -83,7 +94,28 @@ def star_join_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_by_category_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, units and sales lines per (category, country) over the star;
     rows multiplied by dimension fan-out count each time."""
-    return category_country_revenue(star_rows(spark, source_dir))
+    return category_country_revenue_preaggregated(*dimension_rows(spark, source_dir))
+
+
+def category_country_revenue_preaggregated(sales: DataFrame, products: DataFrame,
+                                           customers: DataFrame) -> DataFrame:
+    """The same report with sales summed per (product, customer) before the
+    dimension joins.  Sums survive fan-out unchanged (each matching
+    dimension row receives the whole partial sum), so the joins see one row
+    per product and customer pair instead of one per sales line, and the
+    hot reseller account is combined map-side before any shuffle."""
+    partial = (sales.groupBy(C.text_key("sls_prd_key").alias("_pk"), F.col("sls_cust_id").alias("_cid"))
+               .agg(F.sum("sls_sales").cast("bigint").alias("_s"),
+                    F.sum("sls_quantity").cast("bigint").alias("_q"),
+                    F.count(F.lit(1)).alias("_n")))
+    p = products.select(C.text_key("product_number").alias("_ppk"), "category")
+    c = customers.select(F.col("customer_id").alias("_ccid"), "country")
+    joined = (partial.join(p, F.col("_pk") == F.col("_ppk"), "left")
+              .join(c, F.col("_cid") == F.col("_ccid"), "left"))
+    return joined.groupBy("category", "country").agg(
+        F.sum("_s").cast("bigint").alias("total_sales"),
+        F.sum("_q").cast("bigint").alias("total_quantity"),
+        F.sum("_n").cast("bigint").alias("line_count"))
 
 
 def category_country_revenue(star: DataFrame) -> DataFrame:
