@@ -109,19 +109,48 @@ def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- customer upsert ------------------------------------------------------------------
+# The state table is an append-only change log: a batch appends only the
+# rows that beat the stored row of their customer id, so its cost grows with
+# the batch, not with the table.  The current state is the newest row per
+# id; ``compact_customer_state`` rewrites the log as exactly that when it
+# has grown.
 STATE_COLUMNS = S.CUSTOMER_COLUMNS + ["updated_ts"]
 
 
-def merge_customers(current: DataFrame, arriving: DataFrame) -> DataFrame:
-    """Current state after ``arriving`` raw CRM rows: per customer id the row
-    with the newest creation date (NULL oldest); among equal dates the
-    later arrival.  Idempotent: merging the same rows again changes nothing."""
+def _rank(prefix: str = "") -> Column:
+    """Orderable rank of a row: newer creation date first (NULL oldest),
+    then the later arrival."""
+    d, t = F.col(f"{prefix}cst_create_date"), F.col(f"{prefix}updated_ts")
+    return F.struct(d.isNotNull(), d, t.isNotNull(), t)
+
+
+def newest_per_customer(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows.select(*STATE_COLUMNS), ["cst_id"],
+                          [F.col("cst_create_date"), F.col("updated_ts")]).select(*STATE_COLUMNS)
+
+
+def arriving_customers(arriving: DataFrame) -> DataFrame:
+    """Raw CRM rows as cleaned state rows stamped with their arrival."""
     incoming = (arriving.where(F.col("cst_id").isNotNull())
                 .select(*S.CUSTOMER_COLUMNS, F.col("extract_ts").alias("updated_ts")))
-    incoming = S.clean_customer_attributes(incoming)
-    both = current.select(*STATE_COLUMNS).unionByName(incoming.select(*STATE_COLUMNS))
-    return latest_per_key(both, ["cst_id"], [F.col("cst_create_date"), F.col("updated_ts")]).select(
-        *STATE_COLUMNS)
+    return S.clean_customer_attributes(incoming)
+
+
+def customer_changes(current: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Rows of ``arriving`` that replace the stored row of their id: the
+    newest arriving row per id, kept if no row is stored or it ranks above
+    the stored one.  Replaying the same rows yields nothing."""
+    best = newest_per_customer(arriving_customers(arriving))
+    stored = (current.join(best.select("cst_id"), "cst_id", "left_semi")
+              .select(F.col("cst_id").alias("_sid"), _rank().alias("_stored")))
+    joined = best.join(stored, F.col("cst_id") == F.col("_sid"), "left")
+    return joined.where(F.col("_sid").isNull() | (_rank() > F.col("_stored"))).select(*STATE_COLUMNS)
+
+
+def merge_customers(current: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Current state after ``arriving`` raw CRM rows (the whole table)."""
+    return newest_per_customer(current.select(*STATE_COLUMNS).unionByName(
+        customer_changes(current, arriving)))
 
 
 def state_schema() -> T.StructType:
@@ -129,19 +158,29 @@ def state_schema() -> T.StructType:
                         + [T.StructField("updated_ts", T.TimestampNTZType())])
 
 
+def current_customer_state(wh: Warehouse) -> DataFrame:
+    return newest_per_customer(wh.read("silver", STATE_TABLE, state_schema()))
+
+
 def upsert_customer_batch(wh: Warehouse, batch: DataFrame, batch_id: str, run_id: str) -> bool:
-    """Merge one batch into the state table; False if it was applied before."""
+    """Append one batch's winning rows to the state log; False if the batch
+    was applied before."""
     job = "customer_upsert_merge"
     if _applied(wh, job, batch_id):
         return False
-    merged = merge_customers(wh.read("silver", STATE_TABLE, state_schema()), batch)
-    version, rows = wh.stage(merged, "silver", STATE_TABLE, run_id)
+    changes = customer_changes(current_customer_state(wh), batch)
+    version, rows = wh.stage(changes, "silver", STATE_TABLE, run_id)
     lv, _ = wh.stage(_ledger_row(wh, job, batch_id, rows), "audit", "applied_batches", run_id)
-    wh.commit(run_id, [("silver", STATE_TABLE, version, rows, "replace"),
-                       ("audit", "applied_batches", lv, 1, "append")])
+    wh.commit(run_id, [("silver", STATE_TABLE, version, rows), ("audit", "applied_batches", lv, 1)],
+              mode="append")
     return True
 
 
+def compact_customer_state(wh: Warehouse, run_id: str) -> None:
+    """Replace the change log by the current state, one row per id."""
+    wh.refresh(current_customer_state(wh), "silver", STATE_TABLE, run_id)
+
+
 def customer_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the CRM customer extract into a fresh current-state table, batch
     by batch in arrival order."""
@@ -149,4 +188,4 @@ def customer_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     run_id = new_run()
     for batch_id, batch in arrival_batches(read_source(spark, source_dir, "crm_cust_info")):
         upsert_customer_batch(wh, batch, batch_id, run_id)
-    return wh.read("silver", STATE_TABLE, state_schema())
+    return current_customer_state(wh)

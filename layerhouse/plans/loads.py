@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,10 @@ from layerhouse.sources.extracts import read_source
 from layerhouse.sources.store import Commit, Warehouse, commit_frame, counts_frame
 
 RUN_TIME_FORMAT = "%Y%m%dT%H%M%S"
+# Independent table loads submitted to Spark at the same time.  Each load is
+# itself a parallel job; running several keeps a cluster busy while small
+# tables finish.
+PARALLEL_TABLES = 3
 
 
 def new_run(at: _dt.datetime | None = None) -> str:
@@ -49,38 +54,41 @@ class LoadError(RuntimeError):
     """A table load failed; the table keeps its previous version."""
 
 
-def load_bronze(wh: Warehouse, source_dir: str, run_id: str, fmt: str = "parquet",
-                tables: tuple[str, ...] = schemas.EXTRACTS, resume: bool = True) -> list[Commit]:
-    done = _done(wh, run_id) if resume else {}
-    out = []
-    for name in tables:
-        if ("bronze", name) in done:
-            out.append(done[("bronze", name)])
-            continue
+def _refresh_all(wh: Warehouse, layer: str, frames: dict[str, DataFrame], run_id: str,
+                 done: dict[tuple[str, str], Commit], parallel: int) -> list[Commit]:
+    """Refresh independent tables, several Spark jobs at a time; the first
+    failure is raised once the others have finished, and tables that did
+    finish stay committed for a restart to reuse."""
+    def one(name: str) -> Commit:
+        if (layer, name) in done:
+            return done[(layer, name)]
         try:
-            out.append(wh.refresh(read_source(wh.spark, source_dir, name, fmt), "bronze", name, run_id))
+            return wh.refresh(frames[name], layer, name, run_id)
         except Exception as exc:
-            raise LoadError(f"loading bronze.{name} from {source_dir} failed: {exc}") from exc
-    return out
+            raise LoadError(f"loading {layer}.{name} failed: {exc}") from exc
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(one, name) for name in frames]
+    return [f.result() for f in futures]
+
+
+def load_bronze(wh: Warehouse, source_dir: str, run_id: str, fmt: str = "parquet",
+                tables: tuple[str, ...] = schemas.EXTRACTS, resume: bool = True,
+                parallel: int = PARALLEL_TABLES) -> list[Commit]:
+    done = _done(wh, run_id) if resume else {}
+    frames = {name: read_source(wh.spark, source_dir, name, fmt) for name in tables}
+    return _refresh_all(wh, "bronze", frames, run_id, done, parallel)
 
 
 def bronze_from(wh: Warehouse) -> dict[str, DataFrame]:
     return {name: wh.read("bronze", name) for name in schemas.EXTRACTS}
 
 
-def load_silver(wh: Warehouse, run_id: str, resume: bool = True) -> list[Commit]:
+def load_silver(wh: Warehouse, run_id: str, resume: bool = True,
+                parallel: int = PARALLEL_TABLES) -> list[Commit]:
     done = _done(wh, run_id) if resume else {}
     silver = S.build_silver(bronze_from(wh), run_load_time(run_id))
-    out = []
-    for name in schemas.EXTRACTS:
-        if ("silver", name) in done:
-            out.append(done[("silver", name)])
-            continue
-        try:
-            out.append(wh.refresh(silver[name], "silver", name, run_id))
-        except Exception as exc:
-            raise LoadError(f"loading silver.{name} failed: {exc}") from exc
-    return out
+    return _refresh_all(wh, "silver", silver, run_id, done, parallel)
 
 
 def silver_from(wh: Warehouse) -> dict[str, DataFrame]:

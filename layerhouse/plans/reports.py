@@ -893,3 +893,71 @@ UNION ALL SELECT 'country_recoded', count(*) FILTER (WHERE cntry IS DISTINCT FRO
                WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'GERMANY'
                WHEN upper(trim(cntry, ' ')) IN ('US', 'USA') THEN 'UNITED STATES'
                ELSE upper(trim(cntry, ' ')) END)) FROM erp_loc_a101"""
+
+
+# -- fan-out audits ------------------------------------------------------------------------
+def category_changes_of(products: DataFrame) -> DataFrame:
+    """Versions whose category id differs from the previous version of the
+    same product number (equal ignoring case and trailing spaces)."""
+    w = Window.partitionBy(C.text_key("prd_key")).orderBy(
+        F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first(),
+        F.col("cat_id").asc_nulls_first())
+    return (products.withColumn("previous_cat_id", F.lag("cat_id").over(w))
+            .withColumn("_has_prev", F.lag(F.lit(1)).over(w).isNotNull())
+            .where(F.col("_has_prev") & ~F.col("previous_cat_id").eqNullSafe(F.col("cat_id")))
+            .select(F.col("prd_key").alias("product_number"), "prd_id", "prd_start_dt",
+                    "previous_cat_id", "cat_id"))
+
+
+def product_category_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products whose versions moved between categories.  Such a product
+    keeps one history but can have several current rows, one per category,
+    which multiplies its sales in the star."""
+    return category_changes_of(W.silver_products(spark, source_dir))
+
+
+def fanout_of(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    lines = (sales.groupBy(C.text_key("sls_prd_key").alias("product_key_norm"), "sls_cust_id")
+             .agg(F.count(F.lit(1)).alias("sales_lines")))
+    pm = (products.groupBy(C.text_key("product_number").alias("_pk"))
+          .agg(F.count(F.lit(1)).alias("product_matches")))
+    cm = (customers.groupBy(F.col("customer_id").alias("_cid"))
+          .agg(F.count(F.lit(1)).alias("customer_matches")))
+    out = (lines.join(pm, F.col("product_key_norm") == F.col("_pk"), "left")
+           .join(cm, F.col("sls_cust_id") == F.col("_cid"), "left")
+           .withColumns({"product_matches": F.coalesce("product_matches", F.lit(0)),
+                         "customer_matches": F.coalesce("customer_matches", F.lit(0))}))
+    fact_rows = (F.col("sales_lines") * F.greatest("product_matches", F.lit(1))
+                 * F.greatest("customer_matches", F.lit(1)))
+    return (out.where((F.col("product_matches") > 1) | (F.col("customer_matches") > 1))
+            .select("product_key_norm", "sls_cust_id", "sales_lines", "product_matches",
+                    "customer_matches", fact_rows.cast("bigint").alias("fact_rows")))
+
+
+def fact_fanout_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines the star multiplies: per product number and customer id
+    whose product matches several current product rows or whose customer
+    matches several customer rows, the lines, the matches on each side and
+    the fact rows they become."""
+    return fanout_of(*W.dimension_rows(spark, source_dir))
+
+
+PRODUCT_CATEGORY_CHANGES_SQL = _with("""
+v AS (SELECT prd_key, prd_id, prd_start_dt, cat_id,
+             lag(cat_id) OVER w AS previous_cat_id, row_number() OVER w AS rn
+      FROM silver_products
+      WINDOW w AS (PARTITION BY upper(rtrim(prd_key, ' '))
+                   ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST, cat_id NULLS FIRST))""", """
+SELECT prd_key AS product_number, prd_id, prd_start_dt, previous_cat_id, cat_id FROM v
+WHERE rn > 1 AND previous_cat_id IS DISTINCT FROM cat_id""")
+
+FACT_FANOUT_LINES_SQL = _with("""
+l AS (SELECT upper(rtrim(sls_prd_key, ' ')) AS product_key_norm, sls_cust_id, count(*) AS sales_lines
+      FROM silver_sales GROUP BY ALL),
+pm AS (SELECT upper(rtrim(product_number, ' ')) AS k, count(*) AS n FROM dim_products GROUP BY 1),
+cm AS (SELECT customer_id AS k, count(*) AS n FROM dim_customers GROUP BY 1)""", """
+SELECT l.product_key_norm, l.sls_cust_id, l.sales_lines, coalesce(pm.n, 0) AS product_matches,
+       coalesce(cm.n, 0) AS customer_matches,
+       l.sales_lines * greatest(coalesce(pm.n, 0), 1) * greatest(coalesce(cm.n, 0), 1) AS fact_rows
+FROM l LEFT JOIN pm ON pm.k = l.product_key_norm LEFT JOIN cm ON cm.k = l.sls_cust_id
+WHERE coalesce(pm.n, 0) > 1 OR coalesce(cm.n, 0) > 1""")

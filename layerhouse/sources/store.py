@@ -15,6 +15,7 @@ Folders of abandoned attempts are left in place; they are never read.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LAYERS = ("bronze", "silver", "gold", "audit")
+_COMMIT_LOCK = threading.Lock()
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -81,11 +83,14 @@ class Warehouse:
         (layer, table, version, row_count[, mode]).  ``replace`` makes a
         version the whole table; ``append`` adds its rows to the current
         ones.  ``mode`` applies to entries that do not name their own."""
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        commits = [Commit(run_id, e[0], e[1], e[2], e[3], now, e[4] if len(e) > 4 else mode)
-                   for e in entries]
-        (self.spark.createDataFrame([tuple(c.__dict__.values()) for c in commits], COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").json(self.commit_path))
+        # Appends into one folder must not overlap: a finishing write job
+        # clears the folder's temporary files, which another job may still use.
+        with _COMMIT_LOCK:
+            now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+            commits = [Commit(run_id, e[0], e[1], e[2], e[3], now, e[4] if len(e) > 4 else mode)
+                       for e in entries]
+            (self.spark.createDataFrame([tuple(c.__dict__.values()) for c in commits], COMMIT_SCHEMA)
+             .coalesce(1).write.mode("append").json(self.commit_path))
         return commits
 
     def refresh(self, df: DataFrame, layer: str, table: str, run_id: str) -> Commit:

@@ -63,6 +63,10 @@ def test_upsert_equals_silver_except_ties(spark, sf_dir):
     for batch_id, batch in reversed(I.arrival_batches(raw, unit="year")):
         I.upsert_customer_batch(wh, batch, batch_id, run)
         assert not I.upsert_customer_batch(wh, batch, batch_id, run)
-    state = wh.read("silver", I.STATE_TABLE)
+    state = I.current_customer_state(wh)
     assert rows_of_spark(state.select(*cols)) == rows_of_spark(got.select(*cols))
     assert state.groupBy("cst_id").count().where(F.col("count") > 1).count() == 0
+    # compaction keeps the state and leaves one row per id in the table
+    I.compact_customer_state(wh, run)
+    table = wh.read("silver", I.STATE_TABLE)
+    assert rows_of_spark(table.select(*cols)) == rows_of_spark(got.select(*cols))

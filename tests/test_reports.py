@@ -46,6 +46,8 @@ CASES = {
     "customer_rfm_scores": (functools.partial(R.customer_rfm_scores, as_of=AS_OF),
                             R.customer_rfm_scores_sql(AS_OF)),
     "cleansing_impact": (R.cleansing_impact, R.CLEANSING_IMPACT_SQL),
+    "product_category_changes": (R.product_category_changes, R.PRODUCT_CATEGORY_CHANGES_SQL),
+    "fact_fanout_lines": (R.fact_fanout_lines, R.FACT_FANOUT_LINES_SQL),
 }
 
 
