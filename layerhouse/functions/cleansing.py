@@ -120,9 +120,18 @@ def remove_hyphens(c: ColumnOrName) -> Column:
 
 def int_date(c: ColumnOrName) -> Column:
     """Date from a ``yyyyMMdd`` integer.  NULL, 0, text that is not eight
-    characters long (a minus sign counts) or no calendar date give NULL."""
-    s = col(c).cast("string")
-    return F.when(F.length(s) == 8, F.try_to_date(s, "yyyyMMdd"))
+    characters long (a minus sign counts) or no calendar date give NULL.
+
+    Works on the digits arithmetically: an eight-digit positive number whose
+    month is 1-12 and whose day fits that month.  This avoids a text
+    formatter per row and matches parsing the decimal text as yyyyMMdd."""
+    v = col(c)
+    year = (v / 10000).cast("int")
+    month = (v / 100).cast("int") % 100
+    day = v % 100
+    plausible = (v >= 10000101) & (v <= 99991231) & (month >= 1) & (month <= 12) & (day >= 1)
+    month_end = F.dayofmonth(F.last_day(F.when(plausible, F.make_date(year, month, F.lit(1)))))
+    return F.when(plausible & (day <= month_end), F.make_date(year, month, day))
 
 
 def int_date_violation(c: ColumnOrName) -> Column:

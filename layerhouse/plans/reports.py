@@ -961,3 +961,51 @@ SELECT l.product_key_norm, l.sls_cust_id, l.sales_lines, coalesce(pm.n, 0) AS pr
        l.sales_lines * greatest(coalesce(pm.n, 0), 1) * greatest(coalesce(cm.n, 0), 1) AS fact_rows
 FROM l LEFT JOIN pm ON pm.k = l.product_key_norm LEFT JOIN cm ON cm.k = l.sls_cust_id
 WHERE coalesce(pm.n, 0) > 1 OR coalesce(cm.n, 0) > 1""")
+
+
+# -- product lines and customer versions --------------------------------------------------
+def product_line_revenue_of(star: DataFrame) -> DataFrame:
+    return (star.where(F.col("order_date").isNotNull())
+            .groupBy("product_line", F.year("order_date").alias("order_year"))
+            .agg(_sum0("sales").alias("revenue"), F.sum("quantity").cast("bigint").alias("units"),
+                 F.count(F.lit(1)).alias("line_count")))
+
+
+def sales_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and lines per product line and order year over the
+    star, the product-line counterpart of the category reports."""
+    return product_line_revenue_of(W.star_rows(spark, source_dir))
+
+
+def customer_version_asof_of(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Each sales line with the customer version valid on its order date: an
+    equi-join on the customer id (a customer has few versions) filtered to
+    the validity range.  Lines without a valid version keep NULLs."""
+    h = history.select(F.col("cst_id").alias("_hid"), "valid_from", "valid_to", "cst_lastname",
+                       "cst_marital_status", "cst_gndr")
+    cond = ((F.col("sls_cust_id") == F.col("_hid")) & (F.col("valid_from") <= F.col("sls_order_dt"))
+            & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("sls_order_dt"))))
+    return (sales.join(h, cond, "left")
+            .select("sls_ord_num", "sls_cust_id", "sls_order_dt", "sls_sales", "valid_from",
+                    "cst_lastname", "cst_marital_status", "cst_gndr"))
+
+
+def customer_version_asof_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines with the name, marital status and gender their customer
+    had on the order date, from the type-2 customer history."""
+    return customer_version_asof_of(W.silver_sales(spark, source_dir),
+                                    history_of(read_source(spark, source_dir, "crm_cust_info")))
+
+
+SALES_BY_PRODUCT_LINE_SQL = over_layers("""
+SELECT product_line, CAST(year(order_date) AS INTEGER) AS order_year,
+       CAST(coalesce(sum(sales), 0) AS BIGINT) AS revenue, CAST(sum(quantity) AS BIGINT) AS units,
+       count(*) AS line_count
+FROM star_join_sales WHERE order_date IS NOT NULL GROUP BY product_line, order_year""")
+
+CUSTOMER_VERSION_ASOF_SALES_SQL = over_layers("""
+SELECT s.sls_ord_num, s.sls_cust_id, s.sls_order_dt, s.sls_sales, h.valid_from, h.cst_lastname,
+       h.cst_marital_status, h.cst_gndr
+FROM silver_sales s LEFT JOIN (""" + CUSTOMER_HISTORY_SCD2_SQL + """) h
+  ON h.cst_id = s.sls_cust_id AND h.valid_from <= s.sls_order_dt
+ AND (h.valid_to IS NULL OR h.valid_to >= s.sls_order_dt)""")

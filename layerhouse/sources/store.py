@@ -148,6 +148,15 @@ class Warehouse:
         version, rows = self.stage(df, layer, table, run_id)
         return self.commit(run_id, [(layer, table, version, rows)], mode="append")[0]
 
+    def define_layer(self, layer: str, tables: dict[str, T.StructType], run_id: str) -> list[Commit]:
+        """Create a layer's tables, typed and empty, replacing any earlier
+        definition; all of them switch over in one commit."""
+        staged = []
+        for name, schema in tables.items():
+            version, rows = self.stage(self.spark.createDataFrame([], schema), layer, name, run_id)
+            staged.append((layer, name, version, rows))
+        return self.commit(run_id, staged)
+
     def publish_views(self, layer: str, tables: list[str] | tuple[str, ...]) -> None:
         """Register each table's current version as temp view ``<layer>_<table>``."""
         for t in tables:

@@ -119,3 +119,13 @@ def test_ingest_line_rules(spark):
     assert report["LOC_A101"] == ("LOC_A101", 1, 1)
     loc = wh.read("bronze", "erp_loc_a101").collect()
     assert [(r["cid"], r["cntry"]) for r in loc] == [("CU-1", " usa ")]
+
+
+def test_define_layer_gives_typed_empty_tables(spark):
+    wh = Warehouse(spark, _root())
+    commits = wh.define_layer("silver", schemas.SILVER, loads.new_run())
+    assert {c.table_name for c in commits} == set(schemas.SILVER)
+    for name, schema in schemas.SILVER.items():
+        df = wh.read("silver", name)
+        assert df.count() == 0
+        assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in schema]

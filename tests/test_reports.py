@@ -48,6 +48,8 @@ CASES = {
     "cleansing_impact": (R.cleansing_impact, R.CLEANSING_IMPACT_SQL),
     "product_category_changes": (R.product_category_changes, R.PRODUCT_CATEGORY_CHANGES_SQL),
     "fact_fanout_lines": (R.fact_fanout_lines, R.FACT_FANOUT_LINES_SQL),
+    "sales_by_product_line": (R.sales_by_product_line, R.SALES_BY_PRODUCT_LINE_SQL),
+    "customer_version_asof_sales": (R.customer_version_asof_sales, R.CUSTOMER_VERSION_ASOF_SALES_SQL),
 }
 
 
