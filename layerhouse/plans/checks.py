@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerhouse.functions.cleansing import BIRTH_DATE_MIN
+from layerhouse.functions.cleansing import BIRTH_DATE_MIN, int_date_violation
 from layerhouse.operators import quality as Qy
 from layerhouse.plans import gold as G
 from layerhouse.plans import silver as S
@@ -126,6 +126,32 @@ def gold_checks(gold: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def sales_check_counts(bronze_sales: DataFrame) -> DataFrame:
+    """Row counts of the three sales checks from one scan of the sales
+    table: raw due dates, date order and the amount identity.
+
+    The amount check counts distinct offending (amount, quantity, price)
+    triples, so the scan groups by that triple, with NULL standing for every
+    row that passes; passing rows collapse into one group map-side and the
+    shuffle carries little more than the distinct offending triples."""
+    cleaned = bronze_sales.select(
+        F.coalesce(int_date_violation(F.col("sls_due_dt")), F.lit(False)).alias("_due_bad"),
+        *[v.alias(k) for k, v in S.silver_sales_columns().items()])
+    order_bad = F.coalesce(F.col("sls_order_dt") > F.col("sls_ship_dt"), F.lit(False)) | F.coalesce(
+        F.col("sls_order_dt") > F.col("sls_due_dt"), F.lit(False))
+    triple = F.when(Qy.amount_identity_broken("sls_sales", "sls_quantity", "sls_price"),
+                    F.struct("sls_sales", "sls_quantity", "sls_price"))
+    grouped = cleaned.groupBy(triple.alias("_t")).agg(
+        F.count_if(F.col("_due_bad")).alias("_due"), F.count_if(order_bad).alias("_order"))
+    totals = grouped.agg(F.sum("_due").cast("bigint").alias("raw_due_date_violations"),
+                         F.sum("_order").cast("bigint").alias("sales_date_order_violations"),
+                         F.count("_t").alias("sales_amount_violations"))
+    return totals.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("check_name"), F.col(c).alias("row_count"))
+        for c in ("raw_due_date_violations", "sales_date_order_violations",
+                  "sales_amount_violations")])).alias("r")).select("r.*")
+
+
 def count_report(checks: dict[str, DataFrame]) -> DataFrame:
     """One row per check: check_name and row_count, as one job."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
@@ -210,11 +236,24 @@ def fact_orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return orphan_fact_rows(W.gold_tables(spark, source_dir))
 
 
+SALES_CHECKS = ("raw_due_date_violations", "sales_date_order_violations", "sales_amount_violations")
+
+
+def silver_report(silver: dict[str, DataFrame], bronze_sales: DataFrame,
+                  as_of: _dt.date | None = None) -> DataFrame:
+    """Row count of each of the sixteen silver checks.  The three sales
+    checks share one scan of the sales table; the rest read the smaller
+    tables."""
+    others = {k: v for k, v in silver_checks(silver, bronze_sales, as_of).items()
+              if k not in SALES_CHECKS}
+    return count_report(others).unionByName(sales_check_counts(bronze_sales))
+
+
 def validate_silver(spark: SparkSession, source_dir: str,
                     as_of: _dt.date | None = None) -> DataFrame:
     silver = W.silver_tables(spark, source_dir)
     bronze_sales = read_source(spark, source_dir, "crm_sales_details")
-    return count_report(silver_checks(silver, bronze_sales, as_of))
+    return silver_report(silver, bronze_sales, as_of)
 
 
 def validate_gold(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -118,8 +118,8 @@ def gold_from(wh: Warehouse) -> dict[str, DataFrame]:
 
 def validate(wh: Warehouse, run_id: str, as_of: _dt.date | None = None) -> list[Commit]:
     """Both validation suites over the stored tables, kept as audit tables."""
-    silver_report = K.count_report(K.silver_checks(silver_from(wh), wh.read("bronze", "crm_sales_details"),
-                                                   as_of or run_load_time(run_id).date()))
+    silver_report = K.silver_report(silver_from(wh), wh.read("bronze", "crm_sales_details"),
+                                    as_of or run_load_time(run_id).date())
     gold_report = K.count_report(K.gold_checks(gold_from(wh)))
     return [wh.refresh(silver_report, "audit", "silver_validation", run_id),
             wh.refresh(gold_report, "audit", "gold_validation", run_id)]

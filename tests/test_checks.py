@@ -78,3 +78,14 @@ def test_checks_on_planted_rows(spark):
                                "cst_create_date date")
     assert rows_of_spark(K.customer_id_check(df)) == {(1, 2): 1, (None, 1): 1}
     assert rows_of_spark(K.customer_key_space_check(df)) == {(" CU1",): 1, ("   ",): 1}
+
+
+def test_shared_scan_sales_counts_equal_the_checks(spark, odd_dir):
+    from layerhouse.sources.extracts import read_source
+    raw = read_source(spark, odd_dir, "crm_sales_details")
+    shared = {r["check_name"]: r["row_count"] for r in K.sales_check_counts(raw).collect()}
+    assert shared == {
+        "raw_due_date_violations": K.raw_due_date_violations(spark, odd_dir).count(),
+        "sales_date_order_violations": K.sales_date_order_violations(spark, odd_dir).count(),
+        "sales_amount_violations": K.sales_amount_violations(spark, odd_dir).count(),
+    }
