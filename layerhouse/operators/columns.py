@@ -18,7 +18,14 @@ def project(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.dropna(how="any", subset=list(keys))
+    """Rows whose keys are all non-NULL.  Written as ``IS NOT NULL``
+    predicates, which reach the Parquet scan as pushed filters (``dropna``
+    plans a predicate the scan cannot use)."""
+    cond = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        cond = c if cond is None else cond & c
+    return df.where(cond)
 
 
 def trim_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
