@@ -129,3 +129,48 @@ def test_define_layer_gives_typed_empty_tables(spark):
         df = wh.read("silver", name)
         assert df.count() == 0
         assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in schema]
+
+
+def _write_csv(spark, df, path):
+    (df.write.option("header", True).option("quote", "").option("escape", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("nullValue", "").option("emptyValue", "").option("dateFormat", "yyyy-MM-dd")
+     .csv(path))
+
+
+def test_csv_extracts_round_trip_with_padding(spark, small_dir):
+    from layerhouse.sources.extracts import read_csv_extract
+    for name in ("erp_loc_a101", "erp_cust_az12"):
+        src = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        src = src.where(~F.col(src.columns[0]).contains(","))
+        path = os.path.join(_root(), f"{name}.csv")
+        _write_csv(spark, src, path)
+        back = read_csv_extract(spark, path, schemas.BRONZE[name])
+        # padding survives; empty fields come back as NULL (as do empty strings)
+        norm = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
+                for c, t in src.dtypes]
+        assert rows_of_spark(back) == rows_of_spark(src.select(*norm))
+
+
+def test_csv_row_with_extra_field_fails_the_load(spark):
+    from layerhouse.sources.extracts import read_csv_extract
+    root = _root()
+    path = os.path.join(root, "loc.csv")
+    with open(path, "w") as fh:
+        # made-up extract: the second row holds a quoted comma, which splits it
+        fh.write("CID,CNTRY\nCU-1, Germany \nCU-2,\"Korea, Republic of\"\n")
+    df = read_csv_extract(spark, path, schemas.BRONZE["erp_loc_a101"])
+    with pytest.raises(Exception):
+        df.collect()
+    ok = os.path.join(root, "ok.csv")
+    with open(ok, "w") as fh:
+        fh.write("CID,CNTRY\nCU-1, Germany \n\"CU-2\",\n")
+    rows = read_csv_extract(spark, ok, schemas.BRONZE["erp_loc_a101"]).collect()
+    assert [(r["cid"], r["cntry"]) for r in rows] == [("CU-1", " Germany "), ('"CU-2"', None)]
+
+
+def test_published_views_read_current_versions(spark, small_dir):
+    _, wh = loads.build_warehouse_at(spark, small_dir, _root())
+    wh.publish_views("gold", schemas.GOLD_OBJECTS)
+    n = spark.sql("SELECT count(*) FROM gold_fact_sales").first()[0]
+    assert n == wh.read("gold", "fact_sales").count()
