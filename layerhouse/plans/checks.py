@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from layerhouse.functions.cleansing import BIRTH_DATE_MIN, int_date_violation
 from layerhouse.operators import quality as Qy
-from layerhouse.plans import gold as G
 from layerhouse.plans import silver as S
 from layerhouse.plans import warehouse as W
 from layerhouse.plans.statements import over_layers

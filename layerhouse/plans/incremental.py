@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from layerhouse.operators.dedup import latest_per_key
 from layerhouse.plans import silver as S
 from layerhouse.plans.loads import new_run
+from layerhouse.plans.reports import history_of
 from layerhouse.session import scratch_path
 from layerhouse.sources import schemas
 from layerhouse.sources.extracts import read_source
@@ -189,3 +190,41 @@ def customer_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     for batch_id, batch in arrival_batches(read_source(spark, source_dir, "crm_cust_info")):
         upsert_customer_batch(wh, batch, batch_id, run_id)
     return current_customer_state(wh)
+
+
+# -- type-2 customer history ---------------------------------------------------------------
+HISTORY_LOG = "customer_history_log"
+HISTORY_SOURCE = schemas.BRONZE["crm_cust_info"]
+
+
+def history_changes(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Raw rows that add a version (a new customer id and creation date) or
+    replace one with a later delivery; replaying rows yields nothing."""
+    rows = arriving.where(F.col("cst_id").isNotNull() & F.col("cst_create_date").isNotNull())
+    best = latest_per_key(rows, ["cst_id", "cst_create_date"], [F.col("extract_ts")])
+    known = (stored.groupBy(F.col("cst_id").alias("_id"), F.col("cst_create_date").alias("_d"))
+             .agg(F.max("extract_ts").alias("_ts")))
+    joined = best.join(known, (F.col("cst_id") == F.col("_id")) & (F.col("cst_create_date") == F.col("_d")),
+                       "left")
+    newer = F.col("_id").isNull() | (F.col("extract_ts") > F.col("_ts"))
+    return joined.where(newer).select(*HISTORY_SOURCE.fieldNames())
+
+
+def merge_customer_history(wh: Warehouse, batch: DataFrame, batch_id: str, run_id: str) -> int:
+    """Append a delivery's new or newer customer versions to the history
+    log; returns how many.  A rerun of a batch adds nothing."""
+    job = "customer_history_scd2"
+    if _applied(wh, job, batch_id):
+        return 0
+    stored = wh.read("silver", HISTORY_LOG, HISTORY_SOURCE)
+    version, rows = wh.stage(history_changes(stored, batch), "silver", HISTORY_LOG, run_id)
+    lv, _ = wh.stage(_ledger_row(wh, job, batch_id, rows), "audit", "applied_batches", run_id)
+    wh.commit(run_id, [("silver", HISTORY_LOG, version, rows), ("audit", "applied_batches", lv, 1)],
+              mode="append")
+    return rows
+
+
+def customer_history(wh: Warehouse) -> DataFrame:
+    """The type-2 history (validity ranges, current flag, version numbers)
+    from the stored log."""
+    return history_of(wh.read("silver", HISTORY_LOG, HISTORY_SOURCE))

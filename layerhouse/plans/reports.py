@@ -431,6 +431,18 @@ def quarantine_of(sales: DataFrame, crm_cust_info: DataFrame) -> DataFrame:
                     .otherwise(F.lit("quarantined")).alias("status"), "reasons"))
 
 
+def write_quarantine_split(wh, split: DataFrame, run_id: str) -> tuple[int, int]:
+    """Accepted lines to silver ``sales_accepted``, quarantined lines with
+    their reasons to audit ``sales_quarantined``, in one commit, so every
+    line lands in exactly one of the two.  Returns both row counts."""
+    accepted = split.where(F.col("status") == "accepted").drop("status", "reasons")
+    quarantined = split.where(F.col("status") == "quarantined").drop("status")
+    va, na = wh.stage(accepted, "silver", "sales_accepted", run_id)
+    vq, nq = wh.stage(quarantined, "audit", "sales_quarantined", run_id)
+    wh.commit(run_id, [("silver", "sales_accepted", va, na), ("audit", "sales_quarantined", vq, nq)])
+    return na, nq
+
+
 def sales_quarantine_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every cleaned sales line, accepted or quarantined with its reasons."""
     return quarantine_of(W.silver_sales(spark, source_dir),

@@ -70,3 +70,28 @@ def test_upsert_equals_silver_except_ties(spark, sf_dir):
     I.compact_customer_state(wh, run)
     table = wh.read("silver", I.STATE_TABLE)
     assert rows_of_spark(table.select(*cols)) == rows_of_spark(got.select(*cols))
+
+
+def test_history_log_merges_idempotently(spark, small_dir):
+    from layerhouse.plans import reports as R
+    raw = read_source(spark, small_dir, "crm_cust_info")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="layerhouse-hist-"))
+    run = new_run()
+    batches = I.arrival_batches(raw, unit="year")
+    for batch_id, batch in batches:
+        I.merge_customer_history(wh, batch, batch_id, run)
+    before = rows_of_spark(I.customer_history(wh))
+    # replaying every delivery under new batch ids adds no versions
+    for batch_id, batch in batches:
+        assert I.merge_customer_history(wh, batch, batch_id + "-again", run) == 0
+    after = rows_of_spark(I.customer_history(wh))
+    assert before == after == rows_of_spark(R.history_of(raw))
+
+
+def test_quarantine_split_is_a_partition_of_the_lines(spark, small_dir):
+    from layerhouse.plans import reports as R
+    split = R.sales_quarantine_split(spark, small_dir)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="layerhouse-q-"))
+    accepted, quarantined = R.write_quarantine_split(wh, split, new_run())
+    assert accepted + quarantined == read_source(spark, small_dir, "crm_sales_details").count()
+    assert wh.read("audit", "sales_quarantined").where(F.size("reasons") == 0).count() == 0
