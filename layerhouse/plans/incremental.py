@@ -87,9 +87,12 @@ def load_sales_batch(wh: Warehouse, batch: DataFrame, batch_id: str, run_id: str
 def arrival_batches(raw: DataFrame, unit: str = "year") -> list[tuple[str, DataFrame]]:
     """Split deliveries into batches by arrival period, in arrival order.
     Rows without an arrival time form the last batch."""
-    period = F.date_trunc(unit, F.col("extract_ts"))
+    period = F.date_trunc(unit, F.col("extract_ts")).cast("timestamp_ntz")
     starts = sorted(r[0] for r in raw.select(period.alias("p")).distinct().collect() if r[0] is not None)
-    out = [(f"{unit}:{p.isoformat()}", raw.where(period == F.lit(p))) for p in starts]
+    # Compare as wall-clock text cast to timestamp_ntz: a Python datetime
+    # literal would be read in the session time zone.
+    out = [(f"{unit}:{p.isoformat()}",
+            raw.where(period == F.lit(p.isoformat(sep=" ")).cast("timestamp_ntz"))) for p in starts]
     out.append((f"{unit}:none", raw.where(F.col("extract_ts").isNull())))
     return out
 
