@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from layerhouse.functions import cleansing as C
 from layerhouse.operators.dedup import latest_per_key
-from layerhouse.operators.history import current_versions
+from layerhouse.operators.history import current_versions, previous_in_group
 from layerhouse.operators.joins import anti_join_text, left_join_text
 from layerhouse.operators.ranking import count_beyond, rank_desc
 from layerhouse.plans import gold as G
@@ -163,13 +163,12 @@ def dormant_customers(spark: SparkSession, source_dir: str, as_of: _dt.date | No
 
 
 def product_cost_changes_of(crm_prd_info: DataFrame) -> DataFrame:
-    raw = crm_prd_info.withColumn("_group", C.text_key("prd_key"))
-    w = Window.partitionBy("_group").orderBy(
-        *[F.col(c).asc_nulls_first() for c in ["prd_start_dt", *S.VERSION_TIEBREAK]])
-    cost = F.coalesce(F.col("prd_cost"), F.lit(0))
-    with_prev = raw.withColumns({"_cost": cost, "_prev": F.lag(cost).over(w),
-                                 "_has_prev": F.lag(F.lit(1)).over(w).isNotNull()})
-    return (with_prev.where("_has_prev")
+    """Previous version's cost (NULL costs read as 0, so a NULL previous
+    cost means no previous version)."""
+    raw = crm_prd_info.withColumn("_cost", F.coalesce(F.col("prd_cost"), F.lit(0)))
+    order = [(c, True) for c in ["prd_start_dt", *S.VERSION_TIEBREAK]]
+    with_prev = previous_in_group(raw, C.text_key("prd_key"), order, "_cost", "_prev")
+    return (with_prev.where(F.col("_prev").isNotNull())
             .select(C.product_number("prd_key").alias("prd_key"), "prd_id", "prd_start_dt",
                     F.col("_prev").alias("prev_cost"), F.col("_cost").alias("prd_cost"),
                     (F.col("_cost") - F.col("_prev")).alias("cost_change")))

@@ -9,6 +9,8 @@ ERP builds are single projections that stay in the scan's stage.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,10 +117,37 @@ def stamp_load_time(df: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
     return df.withColumn("dwh_create_date", stamp)
 
 
-def build_silver(bronze: dict[str, DataFrame], at: _dt.datetime | None = None) -> dict[str, DataFrame]:
+class LazyTables(Mapping):
+    """Tables by name, each built on first access.  Some builds freeze
+    their input (a Spark job), so a caller that needs two tables does not
+    pay for the other four."""
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
+
+    def __getitem__(self, name: str) -> DataFrame:
+        with self._lock:
+            if name not in self._built:
+                self._built[name] = self._builders[name]()
+            return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def build_silver(bronze: Mapping[str, DataFrame], at: _dt.datetime | None = None) -> LazyTables:
     """All six silver tables, stamped with one load time."""
     at = at or run_time()
-    return {name: stamp_load_time(build(bronze[name]), at) for name, build in BUILDS.items()}
+
+    def builder(name: str, build: Callable[[DataFrame], DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: stamp_load_time(build(bronze[name]), at)
+
+    return LazyTables({name: builder(name, build) for name, build in BUILDS.items()})
 
 
 def run_time() -> _dt.datetime:
