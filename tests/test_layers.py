@@ -64,3 +64,20 @@ def test_fact_keeps_every_sales_line_when_keys_unique(spark, small_dir):
     silver = W.silver_sales(spark, small_dir).count()
     fact = g["fact_sales"].count()
     assert fact >= silver
+
+
+def test_next_in_group_matches_lead_on_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from layerhouse.operators.history import next_in_group
+    # made-up rows: one group holds two thirds of them, plus a NULL group
+    # and NULL values, spread over more partitions than the hot group needs
+    rows = [("hot" if i % 3 else f"g{i % 50}", None if i % 97 == 0 else i % 400, i) for i in range(6000)]
+    rows += [(None, 5, 1), (None, None, 2)]
+    df = spark.createDataFrame(rows, "g string, v int, id int")
+    order = [F.col("v").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    got = next_in_group(df, F.col("g"), order, "v", "nxt", num_partitions=16)
+    want = df.withColumn("nxt", F.lead("v").over(Window.partitionBy("g").orderBy(*order)))
+    key = lambda r: (str(r[0]), r[2])
+    assert sorted(map(tuple, got.select("g", "v", "id", "nxt").collect()), key=key) == \
+        sorted(map(tuple, want.collect()), key=key)
