@@ -1020,3 +1020,62 @@ SELECT s.sls_ord_num, s.sls_cust_id, s.sls_order_dt, s.sls_sales, h.valid_from,
 FROM silver_sales s LEFT JOIN (""" + CUSTOMER_HISTORY_SCD2_SQL + """) h
   ON h.cst_id = s.sls_cust_id AND h.valid_from <= s.sls_order_dt
  AND (h.valid_to IS NULL OR h.valid_to >= s.sls_order_dt)""")
+
+
+# -- revenue concentration ------------------------------------------------------------------
+def concentration_of(sales: DataFrame) -> DataFrame:
+    """Per order month: revenue, buying customers, the largest customer's
+    share, and how many of the largest customers make half the revenue.
+
+    Customers are ranked by revenue within the month without a window per
+    month: ``count_beyond`` gives each distinct revenue value the number and
+    the revenue of customers above it, from which the crossing point of half
+    the month's revenue follows per value."""
+    per = (sales.where(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
+           .groupBy(_month("sls_order_dt").alias("order_month"), "sls_cust_id")
+           .agg(_sum0("sls_sales").alias("revenue")))
+    month = per.groupBy(F.col("order_month").alias("_m")).agg(
+        F.sum("revenue").cast("bigint").alias("revenue_total"),
+        F.count(F.lit(1)).alias("customers"), F.max("revenue").alias("_top"))
+    # One row per distinct revenue value of a month, with its customer count.
+    values = (per.groupBy("order_month", "revenue").agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_vw", F.col("revenue") * F.col("_c")))
+    ranked = count_beyond(values, ["order_month"], "revenue", "_values_above", greater=True,
+                          weight="_vw", weight_out="_w_above")
+    ranked = count_beyond(ranked.drop("_values_above"), ["order_month"], "revenue", "_values_above",
+                          greater=True, weight="_c", weight_out="_n_above")
+    half = F.col("revenue_total") / 2
+    crossing = ranked.join(month, F.col("order_month") == F.col("_m")).where(
+        (F.col("revenue") > 0) & (F.col("_w_above") < half)
+        & (F.col("_w_above") + F.col("_vw") >= half))
+    k = (F.col("_n_above") + F.ceil((half - F.col("_w_above")) / F.col("revenue"))).cast("bigint")
+    needed = crossing.groupBy("order_month").agg(F.min(k).alias("customers_for_half"))
+    return (month.join(needed, F.col("_m") == F.col("order_month"), "left")
+            .select(F.col("_m").alias("order_month"), "revenue_total", "customers",
+                    F.when(F.col("revenue_total") > 0, F.col("_top") / F.col("revenue_total"))
+                    .alias("top_customer_share"),
+                    F.when(F.col("revenue_total") > 0, F.col("customers_for_half"))
+                    .alias("customers_for_half")))
+
+
+def customer_concentration_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dependence on a few accounts: per order month, the largest
+    customer's share of revenue and the number of largest customers that
+    together make half of it."""
+    return concentration_of(W.silver_sales(spark, source_dir))
+
+
+CUSTOMER_CONCENTRATION_BY_MONTH_SQL = _with("""
+per AS (SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS m, sls_cust_id,
+               coalesce(sum(sls_sales), 0) AS r
+        FROM silver_sales WHERE sls_order_dt IS NOT NULL AND sls_cust_id IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT m, r,
+                  sum(r) OVER (PARTITION BY m ORDER BY r DESC, sls_cust_id ROWS UNBOUNDED PRECEDING) AS cum,
+                  row_number() OVER (PARTITION BY m ORDER BY r DESC, sls_cust_id) AS k,
+                  sum(r) OVER (PARTITION BY m) AS total, count(*) OVER (PARTITION BY m) AS n,
+                  max(r) OVER (PARTITION BY m) AS top
+           FROM per)""", """
+SELECT m AS order_month, CAST(any_value(total) AS BIGINT) AS revenue_total, any_value(n) AS customers,
+       CASE WHEN any_value(total) > 0 THEN any_value(top) / any_value(total) END AS top_customer_share,
+       CASE WHEN any_value(total) > 0 THEN min(k) FILTER (WHERE cum >= total / 2.0) END AS customers_for_half
+FROM ranked GROUP BY m""")

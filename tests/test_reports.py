@@ -50,6 +50,8 @@ CASES = {
     "fact_fanout_lines": (R.fact_fanout_lines, R.FACT_FANOUT_LINES_SQL),
     "sales_by_product_line": (R.sales_by_product_line, R.SALES_BY_PRODUCT_LINE_SQL),
     "customer_version_asof_sales": (R.customer_version_asof_sales, R.CUSTOMER_VERSION_ASOF_SALES_SQL),
+    "customer_concentration_by_month": (R.customer_concentration_by_month,
+                                        R.CUSTOMER_CONCENTRATION_BY_MONTH_SQL),
 }
 
 
