@@ -79,7 +79,8 @@ def test_stateless_silver_builds_do_not_shuffle(spark, small_dir, capsys, job):
 @pytest.mark.parametrize("job", [W.revenue_by_category_country, W.star_join_sales,
                                  K.validate_silver, R.order_summary, R.customer_rank_in_country,
                                  R.sales_cube, R.cohort_retention, R.sales_product_version_asof,
-                                 R.basket_product_pairs, R.customer_lifetime_value])
+                                 R.basket_product_pairs, R.customer_lifetime_value,
+                                 R.customer_concentration_by_month, R.top_products_by_category])
 def test_no_python_and_no_single_partition(spark, small_dir, capsys, job):
     text = plan_text(job(spark, small_dir), capsys)
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
