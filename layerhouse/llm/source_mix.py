@@ -63,8 +63,8 @@ def shard_blocks(blocks: Sequence[int], shards: int, shard: int, seed: int) -> l
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                amount: float = 1.5, weights: Sequence[float] = WEIGHTS, block_words: int = 1_000_000,
-                shard_blocks_each: int = 64, seed: int = 7) -> tuple[DataFrame, DataFrame]:
+                amount: float = 1.5, weights: Sequence[float] = WEIGHTS, block_words: int = 250_000,
+                shard_blocks_each: int = 8, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """Two tables: the documents with their sizes, and the mix.
 
     The first has one row per row of ``docs``: id, ``source``, ``size`` (words
