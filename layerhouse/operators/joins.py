@@ -44,6 +44,7 @@ def anti_join_text(left: DataFrame, right: DataFrame, left_key: str, right_key:
     """Rows of ``left`` whose key equals no ``right`` key, ignoring case and
     trailing spaces; a NULL key matches nothing, so it is kept."""
     lk, rk = "_jk_l", "_jk_r"
-    r = right.select(text_key(right_key).alias(rk)).where(F.col(rk).isNotNull())
+    # Distinct keys: the right side of an anti join can't be split where a key is hot.
+    r = right.select(text_key(right_key).alias(rk)).where(F.col(rk).isNotNull()).distinct()
     return (left.withColumn(lk, text_key(left_key))
             .join(r, F.col(lk) == F.col(rk), "left_anti").drop(lk))

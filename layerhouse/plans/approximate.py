@@ -1,9 +1,7 @@
 """Approximate aggregates for dashboards over very large sales volumes.
 
-* Distinct buying customers per month: a HyperLogLog++ sketch per month
-  (``approx_count_distinct``), merged map-side.  Months whose estimate is
-  small are recounted exactly, so small counts are exact; the recount only
-  reads lines of those small months.
+* Distinct buying customers per month: one theta sketch per month, merged
+  map-side.  It is exact up to its nominal size and estimates beyond.
 * Revenue quantiles per category: Greenwald-Khanna summaries
   (``percentile_approx``) with a rank error of 1/accuracy of the group size.
 * Products with the most lines: exact per-product counts (a partial
@@ -20,11 +18,8 @@ from layerhouse.functions.cleansing import text_key
 from layerhouse.plans import warehouse as W
 from layerhouse.sources.extracts import read_source
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Estimates up to this value are recounted exactly; well above 100, the
-# largest count that must be exact, for any plausible sketch error.
-EXACT_BELOW = 1000
+# Log2 of the customers that a month's sketch holds before it estimates.
+SKETCH_SIZE_LOG2 = 14
 # Rank accuracy of the quantile summaries: error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -32,14 +27,9 @@ QUANTILE_ACCURACY = 10000
 def distinct_customers_by_month_of(sales: DataFrame) -> DataFrame:
     lines = (sales.where(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
              .select(F.trunc("sls_order_dt", "month").alias("order_month"), "sls_cust_id"))
-    approx = lines.groupBy("order_month").agg(
-        F.approx_count_distinct("sls_cust_id", DISTINCT_RSD).alias("_approx"))
-    small = approx.where(F.col("_approx") <= EXACT_BELOW).select("order_month")
-    exact = (lines.join(small, "order_month", "left_semi")
-             .groupBy("order_month").agg(F.count_distinct("sls_cust_id").alias("_exact")))
-    return (approx.join(exact, "order_month", "left")
-            .select("order_month",
-                    F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("approx_customers")))
+    sketch = F.theta_sketch_agg("sls_cust_id", SKETCH_SIZE_LOG2)
+    return lines.groupBy("order_month").agg(
+        F.theta_sketch_estimate(sketch).cast("bigint").alias("approx_customers"))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -89,10 +89,16 @@ def arrival_batches(raw: DataFrame, unit: str = "year") -> list[tuple[str, DataF
     Rows without an arrival time form the last batch."""
     period = F.date_trunc(unit, F.col("extract_ts")).cast("timestamp_ntz")
     starts = sorted(r[0] for r in raw.select(period.alias("p")).distinct().collect() if r[0] is not None)
-    # Compare as wall-clock text cast to timestamp_ntz: a Python datetime
-    # literal would be read in the session time zone.
-    out = [(f"{unit}:{p.isoformat()}",
-            raw.where(period == F.lit(p.isoformat(sep=" ")).cast("timestamp_ntz"))) for p in starts]
+    # Plain range filters, so that the scan skips what other batches hold.  A
+    # batch ends where the next period with deliveries starts.  Times are
+    # wall-clock text: a Python datetime would be read in the session time zone.
+    kind = raw.schema["extract_ts"].dataType
+    out = []
+    for p, after in zip(starts, [*starts[1:], None]):
+        batch = raw.where(F.col("extract_ts") >= F.lit(p.isoformat(sep=" ")).cast(kind))
+        if after is not None:
+            batch = batch.where(F.col("extract_ts") < F.lit(after.isoformat(sep=" ")).cast(kind))
+        out.append((f"{unit}:{p.isoformat()}", batch))
     out.append((f"{unit}:none", raw.where(F.col("extract_ts").isNull())))
     return out
 

@@ -240,10 +240,14 @@ def daily_revenue_running_total(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def cube_of(star: DataFrame) -> DataFrame:
-    rows = star.where(F.col("order_date").isNotNull()).withColumn("order_year", F.year("order_date"))
-    return (rows.cube("order_year", "category", "country")
+    """Fact rows are summed per year, category and country first; the cube
+    then copies those few sums for every subtotal, not the rows."""
+    cells = (star.where(F.col("order_date").isNotNull())
+             .groupBy(F.year("order_date").alias("order_year"), "category", "country")
+             .agg(_sum0("sales").alias("_revenue"), F.count(F.lit(1)).alias("_lines")))
+    return (cells.cube("order_year", "category", "country")
             .agg(F.grouping_id().cast("int").alias("grouping_level"),
-                 _sum0("sales").alias("revenue"), F.count(F.lit(1)).alias("line_count"))
+                 _sum0("_revenue").alias("revenue"), F.sum("_lines").alias("line_count"))
             .select("order_year", "category", "country", "grouping_level", "revenue", "line_count"))
 
 

@@ -58,8 +58,16 @@ def extract_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
 
 def read_source(spark: SparkSession, source_dir: str, name: str,
                 fmt: str = "parquet") -> DataFrame:
-    """One of the six extracts from ``source_dir`` in its bronze schema."""
-    return read_extract(spark, extract_path(source_dir, name, fmt), schemas.BRONZE[name], fmt)
+    """One of the six extracts from ``source_dir`` in its bronze schema.
+
+    Delivered CSV files have no ``extract_ts`` column; their rows get the time
+    at which the file was written."""
+    schema, path = schemas.BRONZE[name], extract_path(source_dir, name, fmt)
+    if fmt == "csv" and schema.names[-1] == "extract_ts":
+        delivered = F.col("_metadata.file_modification_time").cast(schema["extract_ts"].dataType)
+        return (read_csv_extract(spark, path, T.StructType(schema.fields[:-1]))
+                .select("*", delivered.alias("extract_ts")))
+    return read_extract(spark, path, schema, fmt)
 
 
 def read_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:

@@ -19,6 +19,7 @@ import threading
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,8 +106,8 @@ class Warehouse:
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).json(self.commit_path)
             rows = log.collect()
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":  # no commit yet
                 return []
             raise
         out = [Commit(**{**r.asDict(), "mode": r["mode"] or "replace"}) for r in rows]

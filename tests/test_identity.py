@@ -55,3 +55,12 @@ def test_clusters_match_brute_force(spark, odd_dir):
     for v in want.values():
         sizes[v] = sizes.get(v, 0) + 1
     assert got == {k: (v, sizes[v]) for k, v in want.items()}
+
+
+def test_chain_with_its_smallest_id_inside(spark):
+    """Ids rise from the middle to both ends, the slowest order for labels."""
+    order = [*range(199, 0, -2), *range(0, 200, 2)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src bigint, dst bigint")
+    nodes = spark.range(201)
+    got = {r["id"]: r["component"] for r in connected_components(nodes, edges).collect()}
+    assert got == {i: 0 for i in range(200)} | {200: 200}

@@ -10,6 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from layerhouse.sources.extracts import read_source
 from layerhouse.plans import deliveries, loads
 from layerhouse.sources import schemas
 from layerhouse.sources.store import Warehouse
@@ -174,3 +175,25 @@ def test_published_views_read_current_versions(spark, small_dir):
     wh.publish_views("gold", schemas.GOLD_OBJECTS)
     n = spark.sql("SELECT count(*) FROM gold_fact_sales").first()[0]
     assert n == wh.read("gold", "fact_sales").count()
+
+
+def test_delivered_csv_files_without_delivery_time(spark, tmp_path):
+    """Made-up files in the columns that the source systems write."""
+    (tmp_path / "crm_cust_info.csv").write_text(
+        "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date\n"
+        "1,CU1, Ann,Lee ,S,F,2024-02-29\n,CU2,,,,,\n")
+    (tmp_path / "crm_sales_details.csv").write_text(
+        "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales,sls_quantity,sls_price\n"
+        "SO1,AB-1,1,20240301,20240303,20240310,20,2,10\n")
+    customers = read_source(spark, str(tmp_path), "crm_cust_info", "csv").collect()
+    assert [(r["cst_id"], r["cst_firstname"], r["cst_lastname"]) for r in customers] == [(1, " Ann", "Lee "), (None, None, None)]
+    assert all(r["extract_ts"] is not None for r in customers)
+    sale = read_source(spark, str(tmp_path), "crm_sales_details", "csv").first()
+    assert (sale["sls_order_dt"], sale["sls_sales"], sale["sls_price"]) == (20240301, 20, 10)
+
+
+def test_one_trailing_carriage_return_is_dropped(spark):
+    from layerhouse.sources.ingest import clean_line
+
+    rows = spark.createDataFrame([("a\r",), ("a\r\r",), ("a\r\n",)], "line string")
+    assert [r[0] for r in rows.select(clean_line("line")).collect()] == ["a", "a\r", "a\r\n"]
