@@ -74,7 +74,7 @@ class LogOdds:
 def _fit(rows: DataFrame, names: Sequence[str], label: str) -> LogOdds:
     """A logistic regression of ``label`` (0, 1 or NULL) on the columns ``names``."""
     vectors = VectorAssembler(inputCols=list(names), outputCol="_v").transform(rows.where(F.col(label).isNotNull()))
-    model = LogisticRegression(featuresCol="_v", labelCol=label, regParam=1e-4, maxIter=30).fit(vectors)
+    model = LogisticRegression(featuresCol="_v", labelCol=label, regParam=1e-4, maxIter=12, tol=1e-4).fit(vectors)
     # With labels of one kind only, the intercept is infinite.
     constant = max(-50.0, min(50.0, float(model.intercept)))
     return LogOdds(constant, dict(zip(names, map(float, model.coefficients))))
