@@ -32,7 +32,7 @@ from layerhouse.llm.text import read_table
 # Workers that can't import this package get the functions themselves.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SPACE = r"[\t-\r\x20\x85\xA0  -     　]"
+SPACE = r"[\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 SEPARATORS = regex.compile(r"[\x1C-\x1F]")
 CACHED_RUNS = 500_000
 DOCUMENTS_AT_ONCE = 256
