@@ -6,16 +6,18 @@ suffix of a corpus would take many times its size, so only suffixes that can
 repeat are sorted:
 
 1. The anchor of a ``length``-byte string is the smallest hash of the 16-byte
-   strings in it.  Equal strings have equal anchors.  Anchors that occur in one
-   document only are dropped, with all strings around them.
-2. The rest go, as stretches of text with a common anchor, to the task that
-   holds this anchor: a part of the corpus's suffix array.  Equal stretches
-   collapse to the one in the first document.
-3. Each part sorts its suffixes by their first ``length`` bytes, then by
-   document.  Neighbours that agree that far form an interval.  In it, the
-   nearest previous position of a smaller document is the suffix's longest
-   previous factor of the needed length; only the interval's first document
-   has none.
+   strings in it.  Neighbouring strings with the same anchor make a stretch of
+   text.  Equal strings have equal anchors, so they lie in stretches with the
+   same anchor.  At first, only a hash of each stretch is sent.
+2. A stretch that a document with a smaller id holds too repeats as a whole.
+   Most copies end here.  They are also found within each batch of documents,
+   so a passage in a third of all documents doesn't gather in one task.
+3. Where different stretches share an anchor, one text of each goes to the task
+   that holds this anchor: a part of the corpus's suffix array.  Each part sorts
+   its suffixes by their first ``length`` bytes, then by document.  Neighbours
+   that agree that far form an interval.  In it, the nearest previous position
+   of a smaller document is the suffix's longest previous factor of the needed
+   length; only the interval's first document has none.
 4. The repeated ranges of each document are joined and cut out.
 """
 
@@ -26,7 +28,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,22 +39,30 @@ from layerhouse.llm.text import read_table, stored
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GRAM = 16
-ROWS_AT_ONCE = 200_000
+ROWS_AT_ONCE = 500_000
+FACTOR = 0x9E3779B97F4A7C15
 
 
-def anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """For each ``length``-byte string of ``data``, by its start, its anchor."""
+def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches of ``data``, which has at least ``length`` bytes: start,
+    stop, anchor (48 bits), and an even hash of the text."""
     h = mix(data.astype(np.uint64) + np.uint64(1))
     for step, factor in ((1, 3), (2, 5), (4, 7), (8, 11)):
         h = h[:-step] * mix(np.array([factor], np.uint64)) + h[step:]
-    h ^= h >> np.uint64(29)
-    h *= np.uint64(0xBF58476D1CE4E5B9)
-    h ^= h >> np.uint64(32)
-    width, span = length - GRAM + 1, 1
+    h = mix(h)
+    low, width, span = h, length - GRAM + 1, 1
     while 2 * span <= width:
-        h, span = np.minimum(h[:-span], h[span:]), 2 * span
-    rest = width - span
-    return np.minimum(h[:-rest], h[rest:]) if rest else h
+        low, span = np.minimum(low[:-span], low[span:]), 2 * span
+    if width > span:
+        low = np.minimum(low[:span - width], low[width - span:])
+    start = np.flatnonzero(np.concatenate(([True], low[1:] != low[:-1])))
+    stop = np.append(start[1:], len(low)) + length - 1
+    # A polynomial in FACTOR over the hashes in the stretch, from sums up to each place.
+    power = np.cumprod(np.full(len(h), FACTOR, np.uint64))
+    inverse = np.cumprod(np.full(len(h), pow(FACTOR, -1, 2**64), np.uint64))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(h * power)))
+    text = mix((total[stop - GRAM + 1] - total[start]) * inverse[start] + (stop - start).astype(np.uint64))
+    return start, stop, (low[start] >> np.uint64(16)).view(np.int64), text.view(np.int64) & ~1
 
 
 def by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -80,52 +89,82 @@ def _texts(column: pa.Array) -> Iterator[np.ndarray]:
         yield np.frombuffer(text.as_py() or b"", np.uint8)
 
 
-def _find_anchors(length: int):
+def _record(names: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names.split())
+
+
+def _copies(ids: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Of rows sorted by ``text`` and id, those whose text a smaller id has too."""
+    new = np.concatenate(([True], text[1:] != text[:-1]))
+    return ids > ids[np.flatnonzero(new)][np.cumsum(new) - 1]
+
+
+def _hash_stretches(length: int):
+    """Rows (id, text) become their stretches.  An odd hash marks one that a
+    smaller id in the same batch holds too; these are dealt out at random."""
+    def combined(found: list[tuple]) -> pa.RecordBatch:
+        anchor, text, ids = map(np.concatenate, zip(*found))
+        order = np.lexsort((ids, text))
+        anchor, text, ids = anchor[order], text[order], ids[order]
+        copies = _copies(ids, text)
+        anchor[copies] = (mix((text + ids)[copies].view(np.uint64)) >> np.uint64(16)).view(np.int64)
+        once = np.concatenate(([True], (text[1:] != text[:-1]) | (ids[1:] != ids[:-1])))
+        return _record("anchor hash id", anchor[once], (text | copies)[once], ids[once])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
-            keys, ids, size = [], [], 0
             for i, data in zip(batch.column(0).to_pylist(), _texts(batch.column(1))):
                 if len(data) >= length:
-                    keys.append(np.unique(anchors(data, length)).view(np.int64))
-                    ids.append(np.full(len(keys[-1]), i, np.int64))
-                    size += len(keys[-1])
+                    _, _, anchor, text = stretches(data, length)
+                    found.append((anchor, text, np.full(len(text), i, np.int64)))
+                    size += len(text)
                 if size > ROWS_AT_ONCE:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, ids)], ["anchor", "id"])
-                    keys, ids, size = [], [], 0
-            if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, ids)], ["anchor", "id"])
+                    yield combined(found)
+                    found, size = [], 0
+        if found:
+            yield combined(found)
     return run
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows (anchor, id) sorted by both, those whose anchor has several ids."""
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches, sorted by anchor, hash and id, become marks for their
+    documents: an odd hash for a stretch that repeats as a whole, an even one
+    for a stretch whose text is to be compared."""
     for table in by_key(batches):
-        anchor, ids = (table.column(i).to_numpy() for i in (0, 1))
-        starts = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1])))
-        sizes = np.diff(np.append(starts, len(anchor)))
-        several = np.repeat(np.maximum.reduceat(ids, starts) != np.minimum.reduceat(ids, starts), sizes)
-        yield pa.RecordBatch.from_arrays([pa.array(anchor[several]), pa.array(ids[several])], ["anchor", "id"])
+        anchor, text, ids = (table.column(i).to_numpy() for i in (0, 1, 2))
+        known = text & 1 == 1
+        copies = _copies(ids, text) | known
+        first = np.flatnonzero(~copies)
+        a, t, i = anchor[first], text[first], ids[first]
+        begin = np.flatnonzero(np.concatenate(([True], a[1:] != a[:-1])))[:len(a)]
+        if len(a):
+            several = np.maximum.reduceat(i, begin) != np.minimum.reduceat(i, begin)
+            several = np.repeat(several, np.diff(np.append(begin, len(a))))
+            yield _record("id mark", i[several], t[several])
+        yield _record("id mark", ids[copies], text[copies] | 1)
 
 
-def _cut_stretches(length: int):
-    """Rows (id, text, anchors) become the stretches of text around these anchors."""
+def _send_stretches(length: int):
+    """Rows (id, text, marks) become the stretches whose text is to be compared."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["anchor", "stretch", "id", "start"]
+        names = "anchor stretch id hash"
         for batch in batches:
             rows: list[tuple] = []
-            for i, data, wanted in zip(batch.column(0).to_pylist(), _texts(batch.column(1)), batch.column(2)):
-                own = anchors(data, length).view(np.int64)
-                starts = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
-                ends = np.append(starts[1:], len(own))
-                here = np.isin(own[starts], wanted.values.to_numpy())
-                text = data.tobytes()
-                rows += [(a, text[s:e + length - 1], i, s) for a, s, e in
-                         zip(own[starts[here]].tolist(), starts[here].tolist(), ends[here].tolist())]
+            for i, data, marks in zip(batch.column(0).to_pylist(), _texts(batch.column(1)), batch.column(2)):
+                if not marks.is_valid or len(data) < length:
+                    continue
+                start, stop, anchor, text = stretches(data, length)
+                _, at = np.unique(text, return_index=True)
+                at = at[np.isin(text[at], marks.values.to_numpy())]
+                whole = data.tobytes()
+                rows += [(a, whole[s:e], i, t) for a, s, e, t in
+                         zip(*(c[at].tolist() for c in (anchor, start, stop, text)))]
                 if len(rows) > ROWS_AT_ONCE:
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names)
+                    yield _record(names, *map(pa.array, zip(*rows)))
                     rows = []
             if rows:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names)
+                yield _record(names, *map(pa.array, zip(*rows)))
     return run
 
 
@@ -155,54 +194,47 @@ def repeated_suffixes(stretches: list[bytes], ids: np.ndarray, length: int) -> t
 
 
 def _match(length: int):
-    """Stretches, sorted by anchor, text and id, become repeated ranges (id, start, stop)."""
+    """Stretches, sorted by anchor, become the ranges in them that repeat."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in by_key(batches):
-            anchor, ids, start = (table.column(c).to_numpy() for c in ("anchor", "id", "start"))
-            text = table.column("stretch").combine_chunks()
-            if isinstance(text, pa.ChunkedArray):
-                text = pa.concat_arrays(text.chunks)
-            equal = np.zeros(len(anchor), bool)
-            equal[1:] = (anchor[1:] == anchor[:-1]) & pc.equal(text[1:], text[:-1]).to_numpy(zero_copy_only=False)
-            kind = np.cumsum(~equal) - 1
-            leader = np.flatnonzero(~equal)
-            # Equal stretches of later documents repeat the first one as a whole.
-            copies = ids > ids[leader][kind]
-            size = pc.binary_length(text).to_numpy(zero_copy_only=False)
-            out = [(ids[copies], start[copies], start[copies] + size[copies])]
-            # The others are compared by their suffixes, if their anchor has several texts.
-            alone = np.ones(len(leader), bool)
-            alone[1:] &= anchor[leader][1:] != anchor[leader][:-1]
-            alone[:-1] &= anchor[leader][1:] != anchor[leader][:-1]
-            # All rows of the first document of a text count, not its first row alone.
-            rest = np.flatnonzero(~copies & ~alone[kind])
-            if len(rest):
-                own, place = repeated_suffixes(text.take(pa.array(rest)).to_pylist(), ids[rest], length)
-                if len(own):
-                    new = np.concatenate(([True], (own[1:] != own[:-1]) | (place[1:] != place[:-1] + 1)))
-                    a, b = np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(own)) - 1
-                    row = rest[own[a]]
-                    out.append((ids[row], start[row] + place[a], start[row] + place[b] + length))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*out)],
-                                             ["id", "start", "stop"])
+            ids, text = table.column("id").to_numpy(), table.column("hash").to_numpy()
+            own, place = repeated_suffixes(table.column("stretch").to_pylist(), ids, length)
+            if len(own):
+                new = np.concatenate(([True], (own[1:] != own[:-1]) | (place[1:] != place[:-1] + 1)))
+                a, b = np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(own)) - 1
+                yield _record("id hash start stop", ids[own[a]], text[own[a]], place[a], place[b] + length)
     return run
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (id, text, starts, stops) become (id, n_bytes, n_removed, n_spans, kept)."""
-    for batch in batches:
-        rows = []
-        for i, data, a, b in zip(batch.column(0).to_pylist(), _texts(batch.column(1)), batch.column(2), batch.column(3)):
-            depth = np.zeros(len(data) + 1, np.int64)
-            if a.is_valid:
-                np.add.at(depth, a.values.to_numpy(), 1)
-                np.add.at(depth, b.values.to_numpy(), -1)
-            gone = np.cumsum(depth)[:-1] > 0
-            spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-            rows.append((i, len(data), int(gone.sum()), spans, data[~gone].tobytes()))
-        if rows:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))),
-                                             ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+def _cut_out(length: int):
+    """Rows (id, text, marks, hashes, starts, stops) become (id, n_bytes,
+    n_removed, n_spans, kept)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for i, data, marks, *ranges in zip(batch.column(0).to_pylist(), _texts(batch.column(1)), *batch.columns[2:]):
+                depth = np.zeros(len(data) + 1, np.int64)
+                if marks.is_valid and len(data) >= length:
+                    start, stop, _, text = stretches(data, length)
+                    whole = np.isin(text | 1, marks.values.to_numpy())
+                    np.add.at(depth, start[whole], 1)
+                    np.add.at(depth, stop[whole], -1)
+                    if ranges[0].is_valid:
+                        wanted, a, b = (r.values.to_numpy() for r in ranges)
+                        # Each range counts in every stretch of the document with its hash.
+                        order = np.argsort(text, kind="stable")
+                        first, last = (np.searchsorted(text[order], wanted, side) for side in ("left", "right"))
+                        times = last - first
+                        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                        base = start[order[np.repeat(first, times) + nth]]
+                        np.add.at(depth, base + np.repeat(a, times), 1)
+                        np.add.at(depth, base + np.repeat(b, times), -1)
+                gone = np.cumsum(depth)[:-1] > 0
+                spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+                rows.append((i, len(data), int(gone.sum()), spans, data[~gone].tobytes()))
+            if rows:
+                yield _record("id n_bytes n_removed n_spans kept", *map(pa.array, zip(*rows)))
+    return run
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -212,19 +244,20 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     NULL counts as empty.  Texts shorter than ``length`` bytes stay whole.
     Ids must be integers; rows that repeat an id count as one document, so
-    they don't repeat each other.  ``length`` is at least 24."""
+    they don't repeat each other, and rows without an id stay whole.  ``length`` is at least 24."""
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    shared = (rows.mapInArrow(_find_anchors(length), "anchor bigint, id bigint")
+    marks = stored(rows.where("id IS NOT NULL").mapInArrow(_hash_stretches(length), "anchor bigint, hash bigint, id bigint")
+                   .repartition("anchor").sortWithinPartitions("anchor", "hash", "id")
+                   .mapInArrow(_mark, "id bigint, mark bigint"), "repeated-stretches")
+    # Used twice below in the same form, so that Spark shuffles the texts once.
+    marked = (rows.join(marks.groupBy("id").agg(F.collect_list("mark").alias("marks")), "id", "left")
+              .select("id", "text", "marks"))
+    ranges = (marked.mapInArrow(_send_stretches(length), "anchor bigint, stretch binary, id bigint, hash bigint")
               .repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(_shared, "anchor bigint, id bigint")
-              .groupBy("id").agg(F.collect_list("anchor").alias("anchors")))
-    stretches = (rows.where(F.octet_length("text") >= length).join(shared, "id").select("id", "text", "anchors")
-                 .mapInArrow(_cut_stretches(length), "anchor bigint, stretch binary, id bigint, start bigint"))
-    ranges = stored(stretches.repartition("anchor").sortWithinPartitions("anchor", "stretch", "id")
-                    .mapInArrow(_match(length), "id bigint, start bigint, stop bigint"), "repeated-ranges")
-    cuts = ranges.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("r"))
-    return (rows.join(cuts, "id", "left").select("id", "text", F.col("r.start").alias("a"), F.col("r.stop").alias("b"))
-            .mapInArrow(_cut_out, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+              .mapInArrow(_match(length), "id bigint, hash bigint, start bigint, stop bigint")
+              .groupBy("id").agg(F.collect_list(F.struct("hash", "start", "stop")).alias("r")))
+    return (marked.join(ranges, "id", "left").select("id", "text", "marks", "r.hash", "r.start", "r.stop")
+            .mapInArrow(_cut_out(length), "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
             .withColumnRenamed("id", id_col))
 
 
