@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,29 +41,50 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GRAM = 16
 ROWS_AT_ONCE = 500_000
-FACTOR = 0x9E3779B97F4A7C15
+BYTES_AT_ONCE = 50_000  # numbers for so many stay in the processor's cache
+BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+FACTORS = mix(np.arange(32, dtype=np.uint64)) | np.uint64(1)
 
 
-def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The stretches of ``data``, which has at least ``length`` bytes: start,
-    stop, anchor (48 bits), and an even hash of the text."""
-    h = mix(data.astype(np.uint64) + np.uint64(1))
+def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The stretches of the texts that ``bounds`` cut ``data`` into: number of
+    the text, start and stop in ``data``, anchor (48 bits), and an even hash."""
+    if len(data) < length:
+        return (np.empty(0, np.int64),) * 5
+    h = BYTES[data]
     for step, factor in ((1, 3), (2, 5), (4, 7), (8, 11)):
-        h = h[:-step] * mix(np.array([factor], np.uint64)) + h[step:]
-    h = mix(h)
+        left = h[:-step] * FACTORS[factor]
+        left += h[step:]
+        h = left
+    h ^= h >> np.uint64(32)
+    h *= FACTORS[13]
     low, width, span = h, length - GRAM + 1, 1
     while 2 * span <= width:
         low, span = np.minimum(low[:-span], low[span:]), 2 * span
     if width > span:
         low = np.minimum(low[:span - width], low[width - span:])
-    start = np.flatnonzero(np.concatenate(([True], low[1:] != low[:-1])))
-    stop = np.append(start[1:], len(low)) + length - 1
-    # A polynomial in FACTOR over the hashes in the stretch, from sums up to each place.
-    power = np.cumprod(np.full(len(h), FACTOR, np.uint64))
-    inverse = np.cumprod(np.full(len(h), pow(FACTOR, -1, 2**64), np.uint64))
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(h * power)))
-    text = mix((total[stop - GRAM + 1] - total[start]) * inverse[start] + (stop - start).astype(np.uint64))
-    return start, stop, (low[start] >> np.uint64(16)).view(np.int64), text.view(np.int64) & ~1
+    new = np.concatenate(([True], low[1:] != low[:-1]))
+    # No stretch reaches over the end of a text.
+    edges = np.concatenate((bounds[:-1], np.maximum(bounds[:-1], bounds[1:] - length + 1)))
+    new[edges[edges < len(new)]] = True
+    start = np.flatnonzero(new)
+    count = np.diff(start, append=len(low))
+    text_of = np.searchsorted(bounds, start, "right") - 1
+    inside = start + length <= bounds[text_of + 1]
+    text_of, start, count = text_of[inside], start[inside], count[inside]
+    if len(count) and count.max() > length:  # a short pattern over and over; cut to pieces of ``length`` strings
+        pieces = -(-count // length)
+        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        text_of, start = np.repeat(text_of, pieces), np.repeat(start, pieces) + nth * length
+        count = np.minimum(np.repeat(count, pieces) - nth * length, length)
+    stop = start + count + length - 1
+    # The hashes of 16 bytes each that cover the stretch, up to twice ``length``.
+    text = count.astype(np.uint64)
+    for at in range(0, 2 * length, GRAM):
+        text *= FACTORS[17]
+        text += h[np.minimum(start + at, stop - GRAM)]
+        text ^= text >> np.uint64(29)
+    return text_of, start, stop, (mix(low[start]) >> np.uint64(16)).view(np.int64), mix(text).view(np.int64) & ~1
 
 
 def by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -84,9 +106,32 @@ def by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _texts(column: pa.Array) -> Iterator[np.ndarray]:
-    for text in column.cast(pa.binary()):
-        yield np.frombuffer(text.as_py() or b"", np.uint8)
+def _joined(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The texts of a column in runs of about ``BYTES_AT_ONCE``: first row, row
+    after the last, their bytes joined, and the bounds of each text in them."""
+    text = pc.fill_null(column.cast(pa.binary()), b"")
+    if not len(text):
+        return
+    _, offsets, content = text.buffers()
+    ends = np.frombuffer(offsets, np.int32)[text.offset:text.offset + len(text) + 1].astype(np.int64)
+    data = np.frombuffer(content or b"", np.uint8)
+    first = 0
+    while first < len(text):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + BYTES_AT_ONCE, "right")) - 1)
+        yield first, last, data[ends[first]:ends[last]], ends[first:last + 1] - ends[first]
+        first = last
+
+
+def _lists(column: pa.Array, first: int, last: int) -> tuple[np.ndarray, pa.Array]:
+    """The items of the lists in these rows, each with the number of its list."""
+    part = column.slice(first, last - first)
+    sizes = pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(last - first), sizes), part.flatten()
+
+
+def _in_text(text_of: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """One number for the number of a text and the hash of a stretch in it."""
+    return text.view(np.uint64) ^ mix(text_of.astype(np.uint64) + np.uint64(1))
 
 
 def _record(names: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -114,15 +159,15 @@ def _hash_stretches(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for batch in batches:
-            for i, data in zip(batch.column(0).to_pylist(), _texts(batch.column(1))):
-                if len(data) >= length:
-                    _, _, anchor, text = stretches(data, length)
-                    found.append((anchor, text, np.full(len(text), i, np.int64)))
-                    size += len(text)
+            ids = batch.column(0).to_numpy()
+            for first, _, data, bounds in _joined(batch.column(1)):
+                text_of, _, _, anchor, text = stretches(data, bounds, length)
+                found.append((anchor, text, ids[first + text_of]))
+                size += len(text)
                 if size > ROWS_AT_ONCE:
                     yield combined(found)
                     found, size = [], 0
-        if found:
+        if size:
             yield combined(found)
     return run
 
@@ -148,23 +193,18 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _send_stretches(length: int):
     """Rows (id, text, marks) become the stretches whose text is to be compared."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = "anchor stretch id hash"
         for batch in batches:
-            rows: list[tuple] = []
-            for i, data, marks in zip(batch.column(0).to_pylist(), _texts(batch.column(1)), batch.column(2)):
-                if not marks.is_valid or len(data) < length:
+            ids = pc.fill_null(batch.column(0), 0).to_numpy()  # rows without an id have no marks
+            for first, last, data, bounds in _joined(batch.column(1)):
+                marked, marks = _lists(batch.column(2), first, last)
+                if not len(marks):
                     continue
-                start, stop, anchor, text = stretches(data, length)
-                _, at = np.unique(text, return_index=True)
-                at = at[np.isin(text[at], marks.values.to_numpy())]
+                text_of, start, stop, anchor, text = stretches(data, bounds, length)
+                key, at = np.unique(_in_text(text_of, text), return_index=True)
+                at = at[np.isin(key, _in_text(marked, marks.to_numpy()))]
                 whole = data.tobytes()
-                rows += [(a, whole[s:e], i, t) for a, s, e, t in
-                         zip(*(c[at].tolist() for c in (anchor, start, stop, text)))]
-                if len(rows) > ROWS_AT_ONCE:
-                    yield _record(names, *map(pa.array, zip(*rows)))
-                    rows = []
-            if rows:
-                yield _record(names, *map(pa.array, zip(*rows)))
+                texts = pa.array([whole[a:b] for a, b in zip(start[at].tolist(), stop[at].tolist())], pa.binary())
+                yield _record("anchor stretch id hash", anchor[at], texts, ids[first + text_of[at]], text[at])
     return run
 
 
@@ -211,29 +251,35 @@ def _cut_out(length: int):
     n_removed, n_spans, kept)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for i, data, marks, *ranges in zip(batch.column(0).to_pylist(), _texts(batch.column(1)), *batch.columns[2:]):
+            for first, last, data, bounds in _joined(batch.column(1)):
                 depth = np.zeros(len(data) + 1, np.int64)
-                if marks.is_valid and len(data) >= length:
-                    start, stop, _, text = stretches(data, length)
-                    whole = np.isin(text | 1, marks.values.to_numpy())
+                marked, marks = _lists(batch.column(2), first, last)
+                if len(marks):
+                    text_of, start, stop, _, text = stretches(data, bounds, length)
+                    whole = np.isin(_in_text(text_of, text | 1), _in_text(marked, marks.to_numpy()))
                     np.add.at(depth, start[whole], 1)
                     np.add.at(depth, stop[whole], -1)
-                    if ranges[0].is_valid:
-                        wanted, a, b = (r.values.to_numpy() for r in ranges)
-                        # Each range counts in every stretch of the document with its hash.
-                        order = np.argsort(text, kind="stable")
-                        first, last = (np.searchsorted(text[order], wanted, side) for side in ("left", "right"))
-                        times = last - first
-                        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                        base = start[order[np.repeat(first, times) + nth]]
-                        np.add.at(depth, base + np.repeat(a, times), 1)
-                        np.add.at(depth, base + np.repeat(b, times), -1)
+                    ranged, hashes = _lists(batch.column(3), first, last)
+                    a, b = (_lists(batch.column(i), first, last)[1].to_numpy() for i in (4, 5))
+                    # Each range counts in every stretch of the document with its hash.
+                    key, wanted = _in_text(text_of, text), _in_text(ranged, hashes.to_numpy())
+                    order = np.argsort(key)
+                    low, high = (np.searchsorted(key[order], wanted, side) for side in ("left", "right"))
+                    times = high - low
+                    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                    base = start[order[np.repeat(low, times) + nth]]
+                    np.add.at(depth, base + np.repeat(a, times), 1)
+                    np.add.at(depth, base + np.repeat(b, times), -1)
                 gone = np.cumsum(depth)[:-1] > 0
-                spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                rows.append((i, len(data), int(gone.sum()), spans, data[~gone].tobytes()))
-            if rows:
-                yield _record("id n_bytes n_removed n_spans kept", *map(pa.array, zip(*rows)))
+                fresh = gone.copy()
+                fresh[1:] &= ~gone[:-1]
+                begins = bounds[:-1][bounds[:-1] < len(data)]
+                fresh[begins] = gone[begins]
+                removed, spans = (np.diff(np.concatenate(([0], np.cumsum(x)))[bounds]) for x in (gone, fresh))
+                kept, ends = data[~gone].tobytes(), bounds - np.concatenate(([0], np.cumsum(gone)))[bounds]
+                yield _record("id n_bytes n_removed n_spans kept", batch.column(0).slice(first, last - first),
+                              np.diff(bounds), removed, spans,
+                              pa.array([kept[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.binary()))
     return run
 
 

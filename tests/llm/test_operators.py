@@ -101,7 +101,8 @@ def test_pairs_within_the_signature_distance_share_a_key():
 
 
 def test_repeated_passages(spark, odd_texts):
-    texts = odd_texts + [f"new start {BODY[100:260]} new end", "é" * 60, "x" + "é" * 60, BODY[:50], BODY[:49]]
+    texts = odd_texts + [f"new start {BODY[100:260]} new end", "é" * 60, "x" + "é" * 60, BODY[:50], BODY[:49],
+                         "ab" * 200, "x" + "ab" * 90 + "y", "-" * 300, "-" * 70]
     got = by_id(substring_dedup.remove_repeated_passages(documents(spark, texts)))
     first: dict[bytes, int] = {}
     for i, t in enumerate(texts):
@@ -115,6 +116,15 @@ def test_repeated_passages(spark, odd_texts):
         assert bytes(got[i]["kept"]) == bytes(x for x, g in zip(data, gone) if not g)
 
 
+def test_repeated_passages_with_repeated_and_missing_ids(spark):
+    """Rows of one id don't repeat each other; rows without an id stay whole."""
+    rows = [(7, BODY), (7, BODY), (2**60 + 1, BODY), (None, BODY), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = substring_dedup.remove_repeated_passages(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in got) == [
+        (0, 0), (7, 0), (7, 0), (9, 0), (2**60 + 1, len(BODY))]
+
+
 def test_repeated_lines(spark, odd_texts):
     got = by_id(line_dedup.drop_repeated_lines(documents(spark, odd_texts)))
     assert got[8]["text"] == odd_texts[8] and got[9]["text"] == "head" and got[9]["n_removed"] == 3
