@@ -2,8 +2,8 @@
 
 Each run of ``run`` lines has a fingerprint, the smallest hash among its lines.
 Equal runs have equal fingerprints, so every repeated run is found among the
-positions that share one; runs with a fingerprint that stands at one position
-only, which are most, are dropped before runs are compared.  Of equal runs the
+lines that share one; runs whose fingerprint comes from one line only, which
+are most, are dropped before runs are compared.  Of equal runs the
 first one, by document id and line, stays.  Later ones extend both ways as
 long as the lines next to them belong to repeated runs too, and are deleted.
 
@@ -33,13 +33,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     h, blank = F.col("h"), F.xxhash64(F.lit(""))
     of_run = F.transform(F.sequence(F.lit(0), F.size(h) - run), lambda s: F.struct(
         s.alias("at"), F.array_min(F.slice(h, s + 1, run)).alias("mark"),
+        (s + F.array_position(F.slice(h, s + 1, run), F.array_min(F.slice(h, s + 1, run)))).alias("line"),
         F.array_max(F.slice(h, s + 1, run)).alias("top"), F.xxhash64(F.slice(h, s + 1, run)).alias("key")))
     runs = (hashed.select("id", F.explode_outer(of_run).alias("r")).select("id", "r.*")
             .where((F.col("mark") != blank) | (F.col("top") != blank)).drop("top"))
-    # Winnowing picks a line once, though several runs around it have it as their mark.
-    where = F.struct("id", F.col("key"))
-    shared = runs.groupBy("mark").agg(F.min(where).alias("a"), F.max(where).alias("b"), F.count(F.lit(1)).alias("n"))
-    shared = shared.where((F.col("n") > 1) & ((F.col("a.id") != F.col("b.id")) | (F.col("n") > run))).select("mark")
+    # Several runs around a line have it as their mark, so lines count, not runs.
+    line = F.struct("id", "line")
+    shared = runs.groupBy("mark").agg(F.min(line).alias("a"), F.max(line).alias("b")).where("a != b").select("mark")
     found = runs.join(shared, "mark").select("id", "at", "key")
     first = (found.groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("key", "first"))

@@ -131,6 +131,13 @@ def test_repeated_lines(spark, odd_texts):
     assert got[1]["text"] is None and got[14]["text"] == odd_texts[14] and got[10]["n_runs"] == 0
 
 
+def test_lines_repeated_inside_one_document(spark):
+    """Many documents, as it depends on the hashes which line marks a run."""
+    texts = ["\n".join(f"{x}{i}" for x in "abcdeabc") for i in range(60)]
+    got = by_id(line_dedup.drop_repeated_lines(documents(spark, texts)))
+    assert [got[i]["text"] for i in range(60)] == ["\n".join(f"{x}{i}" for x in "abcde") for i in range(60)]
+
+
 def test_source_mix(spark):
     texts = [" ".join(["w"] * (5 + i % 40)) for i in range(400)] + [None, ""]
     options = {"block_words": 300, "shard_blocks_each": 3}
