@@ -138,6 +138,35 @@ def test_lines_repeated_inside_one_document(spark):
     assert [got[i]["text"] for i in range(60)] == ["\n".join(f"{x}{i}" for x in "abcde") for i in range(60)]
 
 
+def test_long_passages_of_few_lines(spark):
+    """BODY has 60 words, each half of it 30."""
+    half, rest = BODY[:BODY.index(" word30")], BODY[BODY.index("word30"):]
+    texts = [BODY, f"{half}\n{rest}", f" {BODY}", f"head\n{BODY}\ntail", f"{half}\n{rest}\ntail", f"x\n{half}",
+             f"{BODY}s\ny\n{BODY}s", "\n".join(["a " * 25] * 2), "\n".join(["a " * 25] * 2)]
+    got = by_id(line_dedup.drop_repeated_lines(documents(spark, texts)))
+    assert [got[i]["text"] for i in range(len(texts))] == [
+        BODY, texts[1], "", "head\ntail", "tail", texts[5], f"{BODY}s\ny", texts[7], texts[8]]
+
+
+def test_repeated_lines_against_every_run(spark):
+    """Short random documents, whose runs often repeat and overlap."""
+    rng = np.random.default_rng(7)
+    kinds = ["", "a", "b", "c", "d e", "f " * 26, "g " * 30, "h " * 51]
+    texts = ["\n".join(kinds[k] for k in rng.integers(0, len(kinds), rng.integers(1, 9))) for _ in range(150)]
+    got, first = by_id(line_dedup.drop_repeated_lines(documents(spark, texts))), {}
+    for i, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for at in range(len(lines)):
+            for n in range(1, min(3, len(lines) - at) + 1):
+                part = tuple(x.strip() for x in lines[at:at + n])
+                if any(part) and (n == 3 or len(" ".join(part).split()) > 50):
+                    where = first.setdefault(part, (i, at))
+                    if where[0] < i or where[1] + n <= at:
+                        gone |= {*range(at, at + n)}
+        assert got[i]["n_removed"] == len(gone)
+        assert got[i]["text"] == "\n".join(x for k, x in enumerate(lines) if k not in gone)
+
+
 def test_source_mix(spark):
     texts = [" ".join(["w"] * (5 + i % 40)) for i in range(400)] + [None, ""]
     options = {"block_words": 300, "shard_blocks_each": 3}
