@@ -14,6 +14,7 @@ import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -51,16 +52,47 @@ def site_rule(site: str, verdict: str) -> Rule:
 
 
 def word_rule(word: str, verdict: str = "block") -> Rule:
-    """A rule for URLs that hold ``word`` as a token of the host."""
-    return Rule(rf"^(?:[^/]*[^a-z0-9/])?{word}(?![a-z0-9])", verdict, (word,))
+    """A rule for URLs that hold ``word`` as a token of the host.  Two letters
+    at its end are a country, not a word."""
+    end = "(?=[-.])" if len(word) == 2 else "(?![a-z0-9])"
+    return Rule(rf"^(?:[^/]*[^a-z0-9/])?{word}{end}", verdict, (word,))
 
 
 SITE_RULES = (site_rule("net/", "block"), site_rule("example.net/en/", "allow"),
               site_rule("example.com/de/", "block"), site_rule("org/fr/", "allow"))
-# Words in host names that mark spam, gambling, adult and piracy sites.
-HOST_WORDS = ("spam", "casino", "poker", "betting", "porn", "xxx", "adult", "escort", "viagra", "pills",
-              "warez", "torrent", "crack", "keygen", "payday", "clickbait")
-RULES = SITE_RULES + tuple(map(word_rule, HOST_WORDS))
+# Words in host names that mark sites of no use as text, by kind.  Words that
+# other sites use as often, such as "track", "slot" or "tracker", are left out.
+HOST_WORDS = {
+    "advertising": "ad ads advert adverts advertise advertiser advertisers advertising advertisement advertisements "
+                   "adclick adclicks adexchange adexchanges adnetwork adnetworks adserve adserver adservers adserving "
+                   "adservice adservices adsystem adsystems adtech banners popunder popunders sponsoredlinks",
+    "tracking": "adtrack adtracker adtrackers adtracking clicktrack clicktracker clicktrackers clicktracking remarketing "
+                "retarget retargeting telemetry tracking trackingpixel trackingpixels webtracker webtrackers webtracking",
+    "gambling": "baccarat bet bets betting bettor bettors bingo blackjack bookie bookies bookmaker bookmakers casino casinos "
+                "gamble gambler gamblers gambles gambling jackpot jackpots lotteries lottery lotto lottos poker roulette "
+                "slots sportsbet sportsbets sportsbetting sportsbook sportsbooks wager wagering wagers",
+    "adult": "adult adults camgirl camgirls cybersex erotic erotica escort escorts fetish fetishes hentai hookup hookups "
+             "milf milfs naked nsfw nude nudes nudity porn porno pornographic pornography pornos pornstar pornstars sex "
+             "sexcam sexcams sexchat sexchats sexy stripper strippers striptease swinger swingers xxx",
+    "medicines": "cialis kamagra levitra oxycontin phentermine pill pills tramadol viagra xanax",
+    "piracy": "crack cracks keygen keygens nulled pirated serialz torrent torrenting torrents warez",
+    "loans": "cashadvance cashadvances fastcash payday paydayloan paydayloans paydays quickcash quickloan quickloans",
+    "spam": "backlink backlinks clickbait clickbaits contentfarm contentfarms linkfarm linkfarms spam spammer spammers "
+            "spamming spammy spams",
+}
+# What host names often write together with such a word.
+BEFORE = ("best", "buy", "cheap", "free", "live", "my", "online", "real", "the", "top", "web")
+AFTER = ("city", "club", "hub", "live", "online", "shop", "site", "sites", "store", "world", "zone")
+
+
+def host_words() -> list[str]:
+    """All words of ``HOST_WORDS``, alone and, from three letters on, in compounds."""
+    alone = " ".join(HOST_WORDS.values()).split()
+    long = [w for w in alone if len(w) > 2]
+    return sorted({*alone, *(b + w for b in BEFORE for w in long), *(w + a for a in AFTER for w in long)})
+
+
+RULES = SITE_RULES + tuple(map(word_rule, host_words()))
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -74,10 +106,11 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 def rarest_tokens(urls: DataFrame, rules: Sequence[Rule]) -> list[str]:
     """The key of each rule: of its literals the one that the fewest rows of
     ``urls`` (host, path) hold; '' for a rule without literals."""
-    literals = sorted({t for r in rules for t in r.literals})
+    # A single literal is the key however many rows hold it.
+    literals = sorted({t for r in rules if len(r.literals) > 1 for t in r.literals})
     tokens = F.array_distinct(F.split(F.lower(F.concat_ws("/", "host", "path")), "[^a-z0-9]+"))
     counts = dict(urls.select(F.explode(F.array_intersect(tokens, F.lit(literals))).alias("t"))
-                  .groupBy("t").count().collect())
+                  .groupBy("t").count().collect()) if literals else {}
     return [min(r.literals, key=lambda t: (counts.get(t, 0), t), default="") for r in rules]
 
 
@@ -94,15 +127,16 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, default: str =
     keys = rarest_tokens(urls, rules)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = defaultdict(list)
+        # Most rules of a long list are never fetched, so patterns are compiled at first use.
+        index, compiled = defaultdict(list), cache(re.compile)
         for key, rule in zip(keys, rules):
-            index[key].append((re.compile(rule.pattern), rule))
+            index[key].append(rule)
         for batch in batches:
             sites, verdicts = [], []
             for h, p in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 target = h + p
-                fetched = [c for t in {"", *TOKEN.findall(f"{h}/{p}".lower())} for c in index.get(t, ())]
-                fits = [r for pattern, r in fetched if pattern.search(target)]
+                fetched = [r for t in {"", *TOKEN.findall(f"{h}/{p}".lower())} for r in index.get(t, ())]
+                fits = [r for r in fetched if compiled(r.pattern).search(target)]
                 site = max((r for r in fits if r.site), key=lambda r: (len(r.site), r.site), default=None)
                 sites.append(site and site.site)
                 other = {r.verdict for r in fits} - {default}

@@ -217,6 +217,17 @@ def test_url_filters(spark):
     assert (got[0]["host"], got[0]["path"]) == ("a.example.net", "/en/1") and got[6]["host"] == ""
 
 
+def test_host_words_of_every_kind(spark):
+    """Made-up hosts; the allowed ones hold such words only within others."""
+    blocked = ["free-wagers.org", "bookmakers.example.com", "ad.example.com", "x-ads.org", "tracking.example.org",
+               "bestcasinos.org", "nudes.example.com", "cheappills.org", "torrents.example.com", "paydayloans.org",
+               "spammers.org", "pornhub.example.org:80"]
+    allowed = ["news.ad", "roads.org", "alphabet.org", "beta.example.com", "essex.org", "soundtrack.org", "spillsite.org"]
+    pages = spark.createDataFrame([(h, f"http://{h}/ads/casino") for h in blocked + allowed], "page_id string, url string")
+    got = by_id(url_filters.filter_urls(pages), "page_id")
+    assert [h for h in blocked + allowed if got[h]["verdict"] == "block"] == blocked
+
+
 def test_quality_classifier_on_held_out_documents(spark, sf_dir):
     docs, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
