@@ -15,9 +15,8 @@ repeat are sorted:
 3. Where different stretches share an anchor, one text of each goes to the task
    that holds this anchor: a part of the corpus's suffix array.  Each part sorts
    its suffixes by their first ``length`` bytes, then by document.  Neighbours
-   that agree that far form an interval.  In it, the nearest previous position
-   of a smaller document is the suffix's longest previous factor of the needed
-   length; only the interval's first document has none.
+   that agree that far form an interval, and all its suffixes repeat but those
+   of its first document.  How much longer a match is doesn't matter.
 4. The repeated ranges of each document are joined and cut out.
 """
 
