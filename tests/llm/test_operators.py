@@ -237,6 +237,16 @@ def test_quality_classifier_on_held_out_documents(spark, sf_dir):
     assert right >= 0.93 * judged.count()
 
 
+def test_quality_learns_from_metadata(spark):
+    """Equal texts, good ones without a source or in German."""
+    rows = [(i, BODY, lang, source, int(source is None or lang == "de"))
+            for i, (lang, source) in enumerate([("en", "a"), ("en", None), ("de", "a"), (None, "b")] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, quality int")
+    model = quality_classifier.fit_quality(docs.drop("quality"), docs.select("doc_id", "quality"))
+    judged = quality_classifier.score_quality(docs, model)
+    assert judged.where(F.col("kept") != (F.col("quality") == 1)).count() == 0
+
+
 def test_quality_without_labels_keeps_all(spark, odd_texts):
     docs = documents(spark, odd_texts)
     model = quality_classifier.fit_quality(docs, spark.createDataFrame([], "doc_id bigint, quality int"))
