@@ -99,7 +99,7 @@ def _vectors(rows: DataFrame, names: Sequence[str], classes: Sequence[str], to:
 def _fit(rows: DataFrame, vector: str, names: Sequence[str], label: str, classes: Sequence[str] = ()) -> LogOdds:
     """A logistic regression of ``label`` (0, 1 or NULL) on ``vector``, which
     ``_vectors`` made of ``names`` and ``classes``."""
-    model = LogisticRegression(featuresCol=vector, labelCol=label, regParam=1e-4, maxIter=12, tol=1e-4
+    model = LogisticRegression(featuresCol=vector, labelCol=label, regParam=1e-4, maxIter=1000, tol=1e-6
                                ).fit(rows.where(F.col(label).isNotNull()).select(vector, label))
     # With labels of one kind only, the intercept is infinite.
     constant = max(-50.0, min(50.0, float(model.intercept)))

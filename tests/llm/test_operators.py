@@ -247,6 +247,19 @@ def test_quality_learns_from_metadata(spark):
     assert judged.where(F.col("kept") != (F.col("quality") == 1)).count() == 0
 
 
+def test_quality_fits_converge(spark):
+    """At the optimum, the slope of the loss in each weight equals its penalty's."""
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(400, 12)) @ rng.normal(size=(12, 12)) * 3.0 ** np.arange(-6, 6)
+    y = (x[:, 0] / x[:, 0].std() + rng.normal(size=400) > 0).astype(float)
+    names = [f"x{i}" for i in range(12)]
+    rows = spark.createDataFrame([(*map(float, r), float(t)) for r, t in zip(x, y)], [*names, "y"])
+    odds = quality_classifier._fit(quality_classifier._vectors(rows, names, (), "v"), "v", names, "y")
+    w, scale = np.array([odds.weights[n] for n in names]), x.std(axis=0, ddof=1)
+    slope = (1 / (1 + np.exp(-odds.constant - x @ w)) - y) @ (x / scale) / 400 + 1e-4 * w * scale
+    assert np.abs(slope).max() < 1e-3
+
+
 def test_quality_without_labels_keeps_all(spark, odd_texts):
     docs = documents(spark, odd_texts)
     model = quality_classifier.fit_quality(docs, spark.createDataFrame([], "doc_id bigint, quality int"))
