@@ -33,9 +33,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
+    """One document of each group of near duplicates.  Documents without an id
+    aren't compared, and stay."""
+    copies = near_duplicates(docs.where("doc_id IS NOT NULL")).where("NOT kept").select(F.col("doc_id").alias("_copy"))
+    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -127,14 +127,20 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return listed, mix
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                    **options) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, each shard's rows
-    together and shuffled."""
-    _, mix = mix_sources(docs, id_col, **options)
-    chosen = mix.withColumnRenamed(id_col, "_taken")
-    return (docs.join(chosen, docs[id_col] == chosen["_taken"])
-            .repartition("shard").sortWithinPartitions("shard", "place")
-            .select(*[docs[c] for c in docs.columns]))
+    together and shuffled.  Rows without an id go by their text and source."""
+    content = F.sha2(F.to_json(F.struct(F.col(text_col).alias("text"), F.col(source_col).alias("source"))), 256)
+    keyed = docs.withColumn("_key", F.struct(F.col(id_col).alias("id"), F.when(F.col(id_col).isNull(), content).alias("content")))
+    _, mix = mix_sources(keyed, "_key", text_col=text_col, source_col=source_col, **options)
+    # A set, as equal rows without an id share their key.
+    chosen = (mix.groupBy(F.col("_key").alias("_taken"))
+              .agg(F.collect_set(F.struct("pass", "shard", "place")).alias("_places")))
+    return (keyed.join(chosen, F.col("_key") == F.col("_taken"))
+            .select(*docs.columns, F.explode("_places").alias("_place"))
+            .repartition("_place.shard").sortWithinPartitions("_place.shard", "_place.place")
+            .select(*docs.columns))
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from layerhouse.llm import (bpe, exact_dedup, license_scan, line_dedup, near_dedup, quality_classifier, quality_rules,
                             source_mix, substring_dedup, url_filters)
 from tests.llm.conftest import BODY, NEAR, documents
@@ -182,6 +183,14 @@ def test_source_mix(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, mix.collect()))
 
 
+def test_documents_without_ids_stay(spark, odd_texts):
+    docs = documents(spark, odd_texts).withColumn("doc_id", F.expr("CASE WHEN doc_id > 3 THEN doc_id END"))
+    assert corpus_pipeline.drop_near_copies(spark, docs, "").where("doc_id IS NULL").count() == 4
+    docs = documents(spark, [f"{BODY} {i // 2}" for i in range(40)]).withColumn("source", F.lit("a"))
+    mixed = source_mix.mixed_documents(docs.withColumn("doc_id", F.lit(None).cast("bigint")), amount=1.0)
+    assert Counter(r["text"] for r in mixed.collect()) == {f"{BODY} {i}": 2 for i in range(20)}
+
+
 def test_splitting_tree_deals_every_block_once():
     blocks = [50, 0, 7, 1]
     shards = [source_mix.shard_blocks(blocks, 6, s, seed=1) for s in range(6)]
