@@ -266,7 +266,7 @@ def test_quality_fits_converge(spark):
     odds = quality_classifier._fit(quality_classifier._vectors(rows, names, (), "v"), "v", names, "y")
     w, scale = np.array([odds.weights[n] for n in names]), x.std(axis=0, ddof=1)
     slope = (1 / (1 + np.exp(-odds.constant - x @ w)) - y) @ (x / scale) / 400 + 1e-4 * w * scale
-    assert np.abs(slope).max() < 1e-3
+    assert np.abs(slope).max() < 1e-5
 
 
 def test_quality_without_labels_keeps_all(spark, odd_texts):
