@@ -22,12 +22,28 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+LETTERS = np.random.default_rng(11).integers(0, 2**63, (256, 256), np.uint64)
+
+
+def hash_words(data: np.ndarray, outside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of ``data`` start, and their hashes; ``outside`` marks the
+    bytes between words, which the first and the last word may lack.  A hash sums
+    one random number for each letter and place."""
+    starts = np.flatnonzero(~outside & np.concatenate(([True], outside[:-1])))
+    if not len(starts):
+        return starts, np.empty(0, np.uint64)
+    inside = np.flatnonzero(~outside)
+    lengths = np.diff(np.append(np.searchsorted(inside, starts), len(inside)))
+    place = inside - np.repeat(starts, lengths)
+    letters = LETTERS[place & 255, data[inside]] * (2 * (place >> 8) + 1).astype(np.uint64)
+    return starts, mix(np.add.reduceat(letters, np.concatenate(([0], np.cumsum(lengths)[:-1]))))
+
+
 class Shingler:
-    """Hashes a word as the sum of one random number for each letter and place."""
+    """Makes shingles of ``words`` words."""
 
     def __init__(self, words: int):
         self.words = words
-        self.letters = np.random.default_rng(11).integers(0, 2**63, (256, 256), np.uint64)
         self.factors = mix(np.arange(1, words + 1, dtype=np.uint64)) | np.uint64(1)
 
     def word_hashes(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -35,17 +51,8 @@ class Shingler:
         words up to its end."""
         data = [(t or "").encode().lower() for t in texts]
         joined = np.frombuffer(b" ".join(data) + b" ", np.uint8)
-        space = np.isin(joined, SPACES)
-        starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
-        ends_of_texts = np.cumsum([len(d) + 1 for d in data])
-        counts = np.searchsorted(starts, ends_of_texts)
-        if not len(starts):
-            return np.empty(0, np.uint64), counts
-        inside = np.flatnonzero(~space)
-        lengths = np.diff(np.append(np.searchsorted(inside, starts), len(inside)))
-        place = inside - np.repeat(starts, lengths)
-        letters = self.letters[place & 255, joined[inside]] * (2 * (place >> 8) + 1).astype(np.uint64)
-        return mix(np.add.reduceat(letters, np.concatenate(([0], np.cumsum(lengths)[:-1])))), counts
+        starts, hashes = hash_words(joined, np.isin(joined, SPACES))
+        return hashes, np.searchsorted(starts, np.cumsum([len(d) + 1 for d in data]))
 
     def sets(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """For each text the sorted distinct hashes of its shingles: runs of
