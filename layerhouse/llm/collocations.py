@@ -15,9 +15,9 @@ corpus fits nowhere, so it is partitioned vertically:
 3. Each group sorts its suffixes, which lays out its subtrees: a node is a run
    of equal prefixes, and the sum of its leaves is the phrase's frequency.
 
-Words are compared by 64-bit hashes of language and word.  Each group knows the
-words that its suffixes start with, so it notices when two share a hash; then
-everything is counted again with other hashes.
+Words are compared by 64-bit hashes of language and word.  Each group also gets
+the words that its suffixes start with.  If two of them share a hash, everything
+is counted again with other hashes.
 """
 
 from __future__ import annotations
