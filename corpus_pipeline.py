@@ -21,10 +21,15 @@ from layerhouse.llm.source_mix import mixed_documents
 from layerhouse.llm.text import read_table, stored
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """All columns in one, whose names then can't clash with those that a stage adds, and those it reads."""
+    return docs.select(F.struct("*").alias("document"), "doc_id", "text", "lang", "source")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = fit_quality(docs, read_table(spark, source_dir, "labels"))
-    return score_quality(docs, model).where("kept").select(*docs.columns)
+    return score_quality(_packed(docs), model).where("kept").select("document.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -41,7 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents as often as their source's weight asks for, shuffled."""
-    return mixed_documents(docs)
+    return mixed_documents(_packed(docs)).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

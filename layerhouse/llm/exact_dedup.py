@@ -64,12 +64,12 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
     """The rows of ``docs`` that stay, with all their columns.  Rows that
     repeat both id and text count once."""
     stay = (exact_duplicates(docs, id_col, text_col).where("kept")
-            .select(F.col(id_col).alias("_keep"), "text_sha256").distinct())
-    digest = F.sha2(without_white_space(docs[text_col]), 256)
-    return (docs.withColumn("_digest", digest)
-            .join(stay, F.col(id_col).eqNullSafe(F.col("_keep")) & (F.col("_digest") == F.col("text_sha256")),
-                  "left_semi")
-            .dropDuplicates([id_col, "_digest"]).drop("_digest"))
+            .select(F.col(id_col).alias("id"), F.col("text_sha256").alias("digest")).distinct())
+    # The columns of ``docs`` travel in one, so their names can't clash with others.
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("own_id"),
+                       F.sha2(without_white_space(F.col(text_col)), 256).alias("own_digest"))
+    return (rows.join(stay, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_digest") == F.col("digest")), "left_semi")
+            .dropDuplicates(["own_id", "own_digest"]).select("doc.*"))
 
 
 def exact_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
