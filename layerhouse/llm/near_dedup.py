@@ -12,8 +12,10 @@ what links connect.
    four keys, each leaving out one value, and such a pair always shares a key.
    A pair at similarity 0.8 differs in 12.8 values on average, and in over 31
    with a probability near 1e-8.
-3. Documents that share keys, directly or through others, form a cluster.
-4. In each cluster the full sets are compared.  A search from document to
+3. Documents that share keys, directly or through others, form a cluster.  In
+   each cluster the signatures are compared, and only documents that pairs within
+   31 errors connect stay together.
+4. In each remaining cluster the full sets are compared.  A search from document to
    document compares each only with those that no link has reached yet, so a
    large group of near copies needs no list of its pairs.  Clusters too large
    for a task are cut into blocks; each pair of blocks is searched by a task
@@ -41,19 +43,29 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VALUES = 64
 CHUNK = 4
+ERRORS = 2 * VALUES // CHUNK - 1
 DOCUMENTS_AT_ONCE = 128
 
+# Larger clusters are compared by their texts at once.
+SIGNATURES_AT_ONCE = 20_000
 
-def signature_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """For each non-empty set its ``VALUES`` keys: one for each chunk of the
-    signature and each value left out of it."""
+# Values that a hash of ids can take in the filter of texts; a bound on its size.
+ID_HASHES = 2**20
+
+
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """The ``VALUES`` MinHash values of each non-empty set."""
     flat = np.concatenate(sets)
     starts = np.concatenate(([0], np.cumsum([len(s) for s in sets])[:-1]))
     factors = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
     product = np.empty_like(flat)
     values = np.stack([np.minimum.reduceat(np.multiply(flat, f, out=product), starts) for f in factors], axis=1)
-    values = (mix(values) >> np.uint64(48)).reshape(len(sets), -1, CHUNK)
-    keys = []
+    return (mix(values) >> np.uint64(48)).astype(np.uint16)
+
+
+def signature_keys(signed: np.ndarray) -> np.ndarray:
+    """For each signature its ``VALUES`` keys: one for each chunk and each value left out of it."""
+    values, keys = signed.astype(np.uint64).reshape(len(signed), -1, CHUNK), []
     for left_out in range(CHUNK):
         key = np.full(values.shape[:2], left_out + 1, np.uint64) + np.arange(values.shape[1], dtype=np.uint64) * CHUNK
         for i in range(CHUNK):
@@ -71,19 +83,40 @@ def _signatures(words: int):
                 batch = whole.slice(at, DOCUMENTS_AT_ONCE)
                 sets = list(shingler.sets(batch.column(1).to_pylist()))
                 full = [i for i, s in enumerate(sets) if len(s)]
-                keys = np.zeros((len(sets), VALUES), np.uint64)
+                keys, signed = np.zeros((len(sets), VALUES), np.uint64), np.zeros((len(sets), VALUES), np.uint16)
                 if full:
-                    keys[full] = signature_keys([sets[i] for i in full])
+                    signed[full] = signatures([sets[i] for i in full])
+                    keys[full] = signature_keys(signed[full])
                 same = np.array([(s.sum(dtype=np.uint64), mix(s + np.uint64(1)).sum(dtype=np.uint64)) for s in sets])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(same[:, 0].astype(np.uint64).view(np.int64)),
                      pa.array(same[:, 1].astype(np.uint64).view(np.int64)),
                      pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel().view(np.int64)), VALUES)
-                     .cast(pa.list_(pa.int64()))], ["id", "n_shingles", "set_a", "set_b", "keys"])
+                     .cast(pa.list_(pa.int64())), pa.array([v.tobytes() for v in signed], pa.binary())],
+                    ["id", "n_shingles", "set_a", "set_b", "keys", "signature"])
     return run
 
 
+def _connected_signatures(cluster: pd.DataFrame) -> pd.DataFrame:
+    """Rows (src, signature) of a cluster, divided into those that pairs within ``ERRORS`` errors
+    connect; documents that none connects are left out."""
+    cluster = cluster.sort_values("src", ignore_index=True)
+    signed = np.frombuffer(b"".join(cluster["signature"]), np.uint16).reshape(len(cluster), VALUES)
+    first, waiting = np.arange(len(cluster)), np.arange(len(cluster))
+    while len(waiting):
+        seed, waiting = waiting[0], waiting[1:]
+        reached = [seed]
+        while reached and len(waiting):
+            near = (signed[waiting] != signed[reached.pop()]).sum(axis=1) <= ERRORS
+            first[waiting[near]] = seed
+            reached.extend(waiting[near])
+            waiting = waiting[~near]
+    ids = cluster["src"].to_numpy()
+    kept = np.bincount(first, minlength=len(first))[first] > 1
+    return pd.DataFrame({"src": ids[kept], "cluster": ids[first[kept]], "n_shingles": cluster["n_shingles"].to_numpy()[kept]})
+
+
 def linked_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first one, in order, that links of at least ``percent``
     of the union connect it with."""
@@ -172,19 +205,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     percent = round(100 * similarity)
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     signed = stored(rows.mapInArrow(
-        _signatures(words), "id bigint, n_shingles bigint, set_a bigint, set_b bigint, keys array<bigint>"),
+        _signatures(words), "id bigint, n_shingles bigint, set_a bigint, set_b bigint, keys array<bigint>, "
+        "signature binary"),
         "signatures")
     same = ["set_a", "set_b", "n_shingles"]
     sets = (signed.where("n_shingles > 0").groupBy(*same)
-            .agg(F.min("id").alias("rep"), F.first("keys").alias("keys")))
-    keyed = sets.select("rep", F.explode("keys").alias("key"))
+            .agg(F.min("id").alias("rep"), F.first("keys").alias("keys"), F.first("signature").alias("signature")))
+    # Dealt once, for both the grouping and the join.
+    keyed = sets.select("rep", F.explode("keys").alias("key")).repartition("key")
     hubs = keyed.groupBy("key").agg(F.min("rep").alias("dst"), F.max("rep").alias("_last")).where("dst < _last")
     edges = stored(keyed.join(hubs, "key").select(F.col("rep").alias("src"), "dst").distinct(), "shared-keys")
     clusters = connected_components(edges, edges, "src").withColumnRenamed("component", "cluster")
 
+    members = stored(clusters.join(sets.select(F.col("rep").alias("src"), "n_shingles", "signature"), "src"), "key-clusters")
+    large = members.groupBy("cluster").count().where(F.col("count") > SIGNATURES_AT_ONCE).select("cluster")
+    near = members.join(large, "cluster", "left_anti").groupBy("cluster").applyInPandas(
+        _connected_signatures, "src bigint, cluster bigint, n_shingles bigint")
+    members = stored(near.unionByName(members.join(large, "cluster", "left_semi").select(*near.columns)), "near-clusters")
+
     # Blocks of a cluster, and a part for each pair of them.
-    weights = sets.select(F.col("rep").alias("src"), "n_shingles")
-    members = clusters.join(weights, "src")
     blocks = members.groupBy("cluster").agg(
         F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("src"), F.col("blocks")).cast("int")
@@ -193,7 +232,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     parts = (members.join(blocks, "cluster").withColumn("block", block).withColumn("other", other)
              .select(F.col("src").alias("id"), "blocks", F.xxhash64("cluster", pair).alias("part")))
     parts = stored(parts, "clusters")
-    found = (rows.join(parts.select("id", "part"), "id").select("part", "id", "text")
+    # Most texts are in no cluster; a hash of their ids keeps them out of the shuffle.
+    id_hash = F.pmod(F.xxhash64("id"), F.lit(ID_HASHES))
+    wanted = rows.join(F.broadcast(parts.select(id_hash.alias("_hash")).distinct()), id_hash == F.col("_hash"), "left_semi")
+    found = (wanted.join(parts.select("id", "part"), "id").select("part", "id", "text")
              .repartition("part").sortWithinPartitions("part")
              .mapInPandas(_search(words, percent), "part bigint, src bigint, dst bigint"))
     links = stored(found, "links")

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,10 +98,29 @@ def test_pairs_within_the_signature_distance_share_a_key():
     for _ in range(40):
         common = rng.integers(0, 2**63, 180, np.uint64)
         a, b = (np.unique(np.concatenate((common, rng.integers(0, 2**63, 22, np.uint64)))) for _ in range(2))
-        keys = near_dedup.signature_keys([a, b])
+        keys = near_dedup.signature_keys(near_dedup.signatures([a, b]))
         assert set(keys[0]) & set(keys[1])
 
 
+def test_clusters_keep_pairs_within_the_signature_distance():
+    """Random changes make pairs on both sides of the distance, and chains of them."""
+    rng = np.random.default_rng(1)
+    signed = [rng.integers(0, 2**16, near_dedup.VALUES, np.uint16)]
+    for _ in range(60):
+        changed = signed[rng.integers(len(signed))].copy()
+        changed[rng.permutation(near_dedup.VALUES)[:rng.integers(20, 45)]] = rng.integers(2**16)
+        signed.append(changed)
+    rows = pd.DataFrame({"src": range(61), "signature": [v.tobytes() for v in signed], "n_shingles": 1})
+    part = list(range(61))
+    for _ in part:
+        for i, a in enumerate(signed):
+            for j, b in enumerate(signed):
+                if (a != b).sum() <= 31:
+                    part[i] = part[j] = min(part[i], part[j])
+    got = near_dedup._connected_signatures(rows.sample(frac=1, random_state=2))
+    assert dict(zip(got["src"], got["cluster"])) == {i: p for i, p in enumerate(part) if part.count(p) > 1}
+
+
 def test_repeated_passages(spark, odd_texts):
     texts = odd_texts + [f"new start {BODY[100:260]} new end", "é" * 60, "x" + "é" * 60, BODY[:50], BODY[:49],
                          "ab" * 200, "x" + "ab" * 90 + "y", "-" * 300, "-" * 70]
@@ -191,6 +211,25 @@ def test_documents_without_ids_stay(spark, odd_texts):
     assert Counter(r["text"] for r in mixed.collect()) == {f"{BODY} {i}": 2 for i in range(20)}
 
 
+def test_pipeline_passes_other_columns_on(spark, tmp_path, odd_texts):
+    """Extra columns are named like those that the stages add.  Labels and values are made up."""
+    extra = "score double, kept string, text_sha256 string, distance int, id bigint, component_id bigint, size date"
+    texts = odd_texts + [f"{BODY} tail{i} {i * 7}" for i in range(20)]
+    rows = [(i, t, "en", "ab"[i % 2], None, 99.0 + i, f"k{i}", None if i % 3 else f"s{i}", i, -i, None, None)
+            for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, f"doc_id bigint, text string, lang string, source string, n_chars bigint, {extra}")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, 1), (1, 0)], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    given, before = {tuple(r) for r in docs.collect()}, docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, before, str(tmp_path))
+        found = [tuple(r) for r in after.collect()]
+        assert after.schema.fieldNames() == docs.schema.fieldNames() and found and set(found) <= given
+        before = docs.where(F.col("doc_id").isin([r[0] for r in found]))
+    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert result and {r["doc_id"] for r in result} <= set(range(len(texts)))
+
+
 def test_splitting_tree_deals_every_block_once():
     blocks = [50, 0, 7, 1]
     shards = [source_mix.shard_blocks(blocks, 6, s, seed=1) for s in range(6)]
