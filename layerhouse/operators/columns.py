@@ -76,8 +76,3 @@ def prefer_source(df: DataFrame, out: str, primary: str, fallback: str, sentinel
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The domain of ``cols``: every distinct combination, NULL a value."""
     return df.select(*cols).distinct()
-
-
-def sorted_report(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Ascending order on ``cols`` with NULLs first, for display."""
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols])

@@ -8,12 +8,14 @@ single-pass filters with no shuffle.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerhouse.functions.cleansing import int_date_violation, leading_space
+from layerhouse.operators.keys import assign_surrogate_keys
 
 
 def key_counts(df: DataFrame, keys: Sequence[str], count_name: str = "row_count") -> DataFrame:
@@ -111,3 +113,33 @@ def check_references(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]]
     for f in flags[1:]:
         cond = cond | f
     return out.where(cond).select(*keep, *[d[2] for d in dims])
+
+
+def _sortable(column: str, kind: str) -> Column:
+    """Text whose byte order is the order of the column's values."""
+    c = F.col(column)
+    if kind == "string":
+        return c
+    if kind == "boolean":
+        return c.cast("int").cast("string")
+    number = F.unix_date(c) if kind == "date" else c
+    # With the sign bit turned over, negative numbers come first.
+    return F.lpad(F.hex(number.cast("bigint").bitwiseXOR(F.lit(-2**63))), 16, "0")
+
+
+def sorted_report(findings: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of the named tables of findings as one report: ``check_name``,
+    ``position`` (from 1 without gaps in each check) and ``values``, the row's
+    columns as text.  Rows ascend by their columns from left to right, numbers
+    and dates by value, text by code point, NULL first.
+
+    The rows of all checks are sorted together over many tasks, so a check that
+    finds half of a large table needs no task of its own.  Columns may be
+    texts, integers, dates and booleans."""
+    parts = [df.select(F.lit(name).alias("check_name"), F.array(*[_sortable(c, kind) for c, kind in df.dtypes]).alias("_order"),
+                       F.array(*[F.col(c).cast("string") for c in df.columns]).alias("values"))
+             for name, df in findings.items()]
+    numbered = assign_surrogate_keys(reduce(DataFrame.unionByName, parts), [F.col("check_name"), F.col("_order")], "_row")
+    starts = numbered.groupBy(F.col("check_name").alias("_check")).agg(F.min("_row").alias("_first"))
+    return (numbered.join(F.broadcast(starts), F.col("check_name") == F.col("_check"))
+            .select("check_name", (F.col("_row") - F.col("_first") + 1).alias("position"), "values"))

@@ -259,6 +259,16 @@ def validate_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return count_report(gold_checks(W.gold_tables(spark, source_dir)))
 
 
+def quality_findings_report(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Every row that the silver and gold checks find, sorted and numbered for a
+    person to work through after a load."""
+    silver = silver_checks(W.silver_tables(spark, source_dir), read_source(spark, source_dir, "crm_sales_details"), as_of)
+    gold = gold_checks(W.gold_tables(spark, source_dir))
+    for name, key in (("customer_key_repeated", "customer_key"), ("product_key_repeated", "product_key")):
+        gold[name] = gold[name].select(key)
+    return Qy.sorted_report(silver | gold)
+
+
 # -- the same checks as SQL statements ----------------------------------------
 CUSTOMER_ID_VIOLATIONS_SQL = over_layers("""
 SELECT cst_id, count(*) AS row_count FROM silver_customers GROUP BY cst_id

@@ -54,16 +54,17 @@ class LoadError(RuntimeError):
     """A table load failed; the table keeps its previous version."""
 
 
-def _refresh_all(wh: Warehouse, layer: str, frames: dict[str, DataFrame], run_id: str,
-                 done: dict[tuple[str, str], Commit], parallel: int) -> list[Commit]:
-    """Refresh independent tables, several Spark jobs at a time; the first
-    failure is raised once the others have finished, and tables that did
+def refresh_all(wh: Warehouse, layer: str, frames: dict[str, DataFrame], run_id: str,
+                done: dict[tuple[str, str], Commit], parallel: int = PARALLEL_TABLES,
+                defined: bool = False) -> list[Commit]:
+    """Refresh independent tables, several Spark jobs at a time; with ``defined``
+    their columns must be those of the tables' definitions.  The first failure is raised once the others have finished, and tables that did
     finish stay committed for a restart to reuse."""
     def one(name: str) -> Commit:
         if (layer, name) in done:
             return done[(layer, name)]
         try:
-            return wh.refresh(frames[name], layer, name, run_id)
+            return (wh.refresh_defined if defined else wh.refresh)(frames[name], layer, name, run_id)
         except Exception as exc:
             raise LoadError(f"loading {layer}.{name} failed: {exc}") from exc
 
@@ -77,7 +78,7 @@ def load_bronze(wh: Warehouse, source_dir: str, run_id: str, fmt: str = "parquet
                 parallel: int = PARALLEL_TABLES) -> list[Commit]:
     done = _done(wh, run_id) if resume else {}
     frames = {name: read_source(wh.spark, source_dir, name, fmt) for name in tables}
-    return _refresh_all(wh, "bronze", frames, run_id, done, parallel)
+    return refresh_all(wh, "bronze", frames, run_id, done, parallel)
 
 
 def bronze_from(wh: Warehouse) -> dict[str, DataFrame]:
@@ -88,7 +89,7 @@ def load_silver(wh: Warehouse, run_id: str, resume: bool = True,
                 parallel: int = PARALLEL_TABLES) -> list[Commit]:
     done = _done(wh, run_id) if resume else {}
     silver = S.build_silver(bronze_from(wh), run_load_time(run_id))
-    return _refresh_all(wh, "silver", silver, run_id, done, parallel)
+    return refresh_all(wh, "silver", silver, run_id, done, parallel)
 
 
 def silver_from(wh: Warehouse) -> dict[str, DataFrame]:

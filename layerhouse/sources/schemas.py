@@ -72,6 +72,9 @@ GOLD: dict[str, T.StructType] = {
         ("dwh_create_date", _TS)),
 }
 
+# Customer keys that stay the same from load to load.
+CUSTOMER_KEYS = _struct(("cst_id", _L), ("customer_key", _L), ("first_arrival", _D))
+
 GOLD_OBJECTS = ("dim_customers", "dim_products", "fact_sales")
 
 # Columns of the delivered text files of each extract kind, in file order.

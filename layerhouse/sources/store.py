@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 
 LAYERS = ("bronze", "silver", "gold", "audit")
 _COMMIT_LOCK = threading.Lock()
+# When each warehouse folder was last committed to by this process.
+_LAST_COMMIT: dict[str, _dt.datetime] = {}
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -49,6 +51,10 @@ class Commit:
     mode: str = "replace"
 
 
+class ColumnMismatch(ValueError):
+    """The columns of a load aren't those of the table that it fills."""
+
+
 class Warehouse:
     """Bronze, silver and gold tables under one root folder."""
 
@@ -88,10 +94,14 @@ class Warehouse:
         # clears the folder's temporary files, which another job may still use.
         with _COMMIT_LOCK:
             now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+            last = _LAST_COMMIT.get(self.root) or max((c.committed_at for c in self.commits()), default=None)
+            if last is not None:  # a clock that was set back must not reorder commits
+                now = max(now, last + _dt.timedelta(microseconds=1))
             commits = [Commit(run_id, e[0], e[1], e[2], e[3], now, e[4] if len(e) > 4 else mode)
                        for e in entries]
             (self.spark.createDataFrame([tuple(c.__dict__.values()) for c in commits], COMMIT_SCHEMA)
              .coalesce(1).write.mode("append").json(self.commit_path))
+            _LAST_COMMIT[self.root] = now
         return commits
 
     def refresh(self, df: DataFrame, layer: str, table: str, run_id: str) -> Commit:
@@ -99,6 +109,17 @@ class Warehouse:
         version, rows = self.stage(df, layer, table, run_id)
         return self.commit(run_id, [(layer, table, version, rows)])[0]
 
+    def refresh_defined(self, df: DataFrame, layer: str, table: str, run_id: str) -> Commit:
+        """``refresh`` for a table that ``define_layer`` created.  Columns that
+        differ from it in name, order or type are a ``ColumnMismatch``."""
+        def columns(schema: T.StructType) -> list[str]:
+            return [f"{f.name} {f.dataType.simpleString()}" for f in schema]
+
+        given, defined = columns(df.schema), columns(self.read(layer, table).schema)
+        if given != defined:
+            raise ColumnMismatch(f"{layer}.{table} has the columns {defined}, the load has {given}")
+        return self.refresh(df, layer, table, run_id)
+
     # -- reading ---------------------------------------------------------
     def commits(self) -> list[Commit]:
         """All commit records, oldest first.  The log holds one small
@@ -164,6 +185,16 @@ class Warehouse:
             self.read(layer, t).createOrReplaceTempView(f"{layer}_{t}")
 
 
+    def publish_catalog_view(self, layer: str, table: str, name: str) -> None:
+        """Create or replace the catalog view ``name`` over the table's current
+        version.  Unlike a temp view, it outlives the session wherever the
+        session's catalog does; a temp view of that name, which would hide it, goes."""
+        paths = [self.table_path(layer, table, c.version).replace("`", "``") for c in self.parts(layer, table)]
+        rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
+        self.spark.catalog.dropTempView(name.split(".")[-1])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+
+
 def new_run_id() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{stamp}-{uuid.uuid4().hex[:6]}"
