@@ -237,3 +237,12 @@ def customer_history(wh: Warehouse) -> DataFrame:
     """The type-2 history (validity ranges, current flag, version numbers)
     from the stored log."""
     return history_of(wh.read("silver", HISTORY_LOG, HISTORY_SOURCE))
+
+
+def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history, one version per customer and creation date, merged into
+    a stored table delivery period by delivery period."""
+    wh, run_id = Warehouse(spark, scratch_path(spark, "warehouse")), new_run()
+    for batch_id, batch in arrival_batches(read_source(spark, source_dir, "crm_cust_info")):
+        merge_customer_history(wh, batch, batch_id, run_id)
+    return customer_history(wh)

@@ -24,7 +24,9 @@ from layerhouse.plans import gold as G
 from layerhouse.plans import silver as S
 from layerhouse.plans import warehouse as W
 from layerhouse.plans.statements import over_layers
+from layerhouse.session import scratch_path
 from layerhouse.sources.extracts import read_source
+from layerhouse.sources.store import Warehouse, new_run_id
 
 
 def _today() -> _dt.date:
@@ -429,12 +431,11 @@ def quarantine_of(sales: DataFrame, crm_cust_info: DataFrame) -> DataFrame:
         F.when(F.col("sls_prd_key").isNull(), F.lit("product")))
     listed = F.filter(reasons, lambda x: x.isNotNull())
     return (rows.withColumn("reasons", listed)
-            .select("sls_ord_num", "sls_prd_key", "sls_cust_id",
-                    F.when(F.size("reasons") == 0, F.lit("accepted"))
+            .select(*sales.columns, F.when(F.size("reasons") == 0, F.lit("accepted"))
                     .otherwise(F.lit("quarantined")).alias("status"), "reasons"))
 
 
-def write_quarantine_split(wh, split: DataFrame, run_id: str) -> tuple[int, int]:
+def write_quarantine_split(wh: Warehouse, split: DataFrame, run_id: str) -> tuple[int, int]:
     """Accepted lines to silver ``sales_accepted``, quarantined lines with
     their reasons to audit ``sales_quarantined``, in one commit, so every
     line lands in exactly one of the two.  Returns both row counts."""
@@ -447,9 +448,16 @@ def write_quarantine_split(wh, split: DataFrame, run_id: str) -> tuple[int, int]
 
 
 def sales_quarantine_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every cleaned sales line, accepted or quarantined with its reasons."""
-    return quarantine_of(W.silver_sales(spark, source_dir),
-                         read_source(spark, source_dir, "crm_cust_info"))
+    """Cleaned sales lines stored in two tables, accepted ones and quarantined
+    ones with their reasons; every line with what became of it."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    write_quarantine_split(wh, quarantine_of(W.silver_sales(spark, source_dir),
+                                             read_source(spark, source_dir, "crm_cust_info")), new_run_id())
+    line = ["sls_ord_num", "sls_prd_key", "sls_cust_id"]
+    accepted = wh.read("silver", "sales_accepted").select(
+        *line, F.lit("accepted").alias("status"), F.array().cast("array<string>").alias("reasons"))
+    return accepted.unionByName(wh.read("audit", "sales_quarantined").select(
+        *line, F.lit("quarantined").alias("status"), "reasons"))
 
 
 def reconciliation_of(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -589,11 +597,6 @@ def history_of(crm_cust_info: DataFrame) -> DataFrame:
         F.row_number().over(w).alias("version"))
 
 
-def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Type-2 history: one version per customer and creation date."""
-    return history_of(read_source(spark, source_dir, "crm_cust_info"))
-
-
 # -- the same reports as SQL statements (DuckDB dialect) ------------------------------
 
 ORDER_SUMMARY_SQL = over_layers("""

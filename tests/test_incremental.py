@@ -88,10 +88,16 @@ def test_history_log_merges_idempotently(spark, small_dir):
     assert before == after == rows_of_spark(R.history_of(raw))
 
 
-def test_quarantine_split_is_a_partition_of_the_lines(spark, small_dir):
+def test_quarantine_split_stores_whole_lines(spark, odd_dir):
+    """Both tables together are silver sales, column by column, and the accepted part passes the sales checks."""
+    from layerhouse.plans import checks, warehouse
     from layerhouse.plans import reports as R
-    split = R.sales_quarantine_split(spark, small_dir)
+    sales = warehouse.silver_sales(spark, odd_dir)
+    split = R.quarantine_of(sales, read_source(spark, odd_dir, "crm_cust_info"))
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="layerhouse-q-"))
-    accepted, quarantined = R.write_quarantine_split(wh, split, new_run())
-    assert accepted + quarantined == read_source(spark, small_dir, "crm_sales_details").count()
-    assert wh.read("audit", "sales_quarantined").where(F.size("reasons") == 0).count() == 0
+    for _ in range(2):  # a rerun replaces both tables
+        R.write_quarantine_split(wh, split, new_run())
+        accepted, quarantined = wh.read("silver", "sales_accepted"), wh.read("audit", "sales_quarantined")
+        assert rows_of_spark(accepted) + rows_of_spark(quarantined.drop("reasons")) == rows_of_spark(sales)
+        assert quarantined.where(F.size("reasons") == 0).isEmpty()
+        assert checks.sales_amount_check(accepted).isEmpty() and checks.sales_date_order_check(accepted).isEmpty()

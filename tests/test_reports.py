@@ -7,6 +7,7 @@ import functools
 
 import pytest
 
+from layerhouse.plans import incremental as I
 from layerhouse.plans import reports as R
 from tests.conftest import assert_same_rows, duck
 
@@ -42,7 +43,7 @@ CASES = {
     "products_missing_category": (R.products_missing_category, R.PRODUCTS_MISSING_CATEGORY_SQL),
     "sales_product_version_asof": (R.sales_product_version_asof, R.SALES_PRODUCT_VERSION_ASOF_SQL),
     "category_margin_by_year": (R.category_margin_by_year, R.CATEGORY_MARGIN_BY_YEAR_SQL),
-    "customer_history_scd2": (R.customer_history_scd2, R.CUSTOMER_HISTORY_SCD2_SQL),
+    "customer_history_scd2": (I.customer_history_scd2, R.CUSTOMER_HISTORY_SCD2_SQL),
     "customer_rfm_scores": (functools.partial(R.customer_rfm_scores, as_of=AS_OF),
                             R.customer_rfm_scores_sql(AS_OF)),
     "cleansing_impact": (R.cleansing_impact, R.CLEANSING_IMPACT_SQL),
