@@ -14,9 +14,10 @@ repeat are sorted:
    so a passage in a third of all documents doesn't gather in one task.
 3. Where different stretches share an anchor, one text of each goes to the task
    that holds this anchor: a part of the corpus's suffix array.  Each part sorts
-   its suffixes by their first ``length`` bytes, then by document.  Neighbours
-   that agree that far form an interval, and all its suffixes repeat but those
-   of its first document.  How much longer a match is doesn't matter.
+   its suffixes by their first ``length`` bytes, then by document.  The nearest
+   suffixes of smaller documents, before and after each one in this order, give
+   its longest previous factor: the longest prefix that an earlier document holds
+   too.  A suffix repeats if that has ``length`` bytes.
 4. The repeated ranges of each document are joined and cut out.
 """
 
@@ -207,6 +208,33 @@ def _send_stretches(length: int):
     return run
 
 
+def _shared_with_smaller(ids: np.ndarray, common: np.ndarray, least: int) -> np.ndarray:
+    """For each suffix, the bytes it shares with the nearest one before it whose
+    id is smaller; 0 if under ``least``.  ``common`` has those shared with the
+    direct neighbour before.
+
+    All suffixes search at once: one whose candidate isn't smaller goes on to
+    the candidate of that one, as everything between is no smaller either."""
+    candidate, shared = np.arange(-1, len(ids) - 1), common.copy()
+    searching = np.flatnonzero(shared >= least)
+    while len(searching := searching[ids[candidate[searching]] >= ids[searching]]):
+        via = candidate[searching]
+        shared[searching], candidate[searching] = np.minimum(shared[searching], shared[via]), candidate[via]
+        searching = searching[shared[searching] >= least]
+    return np.where(shared >= least, shared, 0)
+
+
+def previous_factors(ids: np.ndarray, common: np.ndarray, least: int = 1) -> np.ndarray:
+    """The longest previous factor of each suffix: how many of its first bytes a
+    suffix of a smaller id starts with too; 0 if under ``least``.
+
+    Suffixes come in sorted order, with the ``ids`` of their documents and the
+    bytes that each has in ``common`` with the one before it (0 for the first)."""
+    after = np.concatenate((common[:1], common[:0:-1]))
+    return np.maximum(_shared_with_smaller(ids, common, least),
+                      _shared_with_smaller(ids[::-1], after, least)[::-1])
+
+
 def repeated_suffixes(stretches: list[bytes], ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes with at least ``length`` bytes that start, to this length,
     in a stretch of a smaller id too: number of the stretch, and place in it."""
@@ -218,16 +246,15 @@ def repeated_suffixes(stretches: list[bytes], ids: np.ndarray, length: int) -> t
     # Eight bytes from each position on, as a number that sorts like them.
     eight = np.ndarray((len(flat) - 7,), ">u8", flat, strides=(1,)).astype(np.uint64)
     at = (np.cumsum(sizes) - sizes)[owner] + place
-    steps = [*range(0, length - 7, 8)]
-    columns = [eight[at + s] for s in steps + [length - 8] * (length % 8 > 0)]
+    steps = [*range(0, length - 7, 8)] + [length - 8] * (length % 8 > 0)
+    columns = [eight[at + s] for s in steps]
+    # Equal suffixes stand in the order of their documents, which keeps the search for smaller ones short.
     order = np.lexsort([ids[owner], *columns[::-1]])
-    same = np.ones(len(order) - 1, bool)
-    for c in columns:
+    common, same = np.zeros(len(order), np.int64), np.ones(len(order) - 1, bool)
+    for step, c in zip(steps, columns):
         same &= c[order[1:]] == c[order[:-1]]
-    interval = np.concatenate(([0], np.cumsum(~same)))
-    first = np.flatnonzero(np.concatenate(([True], ~same)))
-    suffix_ids = ids[owner[order]]
-    later = order[suffix_ids > suffix_ids[first][interval]]
+        common[1:][same] = step + 8
+    later = order[previous_factors(ids[owner[order]], common, length) >= length]
     later.sort()
     return owner[later], place[later]
 
