@@ -3,9 +3,10 @@
 Every rolling word k-gram of every document joins the k-grams of a few
 license templates.  A hit at document word ``i`` and template word ``j`` votes
 for the diagonal ``i - j``, the place where the template would start.  Votes
-are counted per diagonal, neighbouring diagonals merge (an inserted or missing
-word shifts the rest of a notice by one), and a span counts as found when
-enough of the template voted for it.  Short phrases need every vote on one
+are gathered per diagonal, and neighbouring diagonals merge (an inserted or
+missing word shifts the rest of a notice by one).  Each merged span is then
+verified: only hits that follow the template in order count, each place of it
+once, so words that repeat add nothing.  Short phrases need every vote on one
 diagonal, so they are found exactly where their words stand consecutively.
 
 The templates are a fixed list in this module, so they are broadcast; the
@@ -32,18 +33,26 @@ PHRASES = (
     ("mit license", "mit"),
 )
 
-# Openings of common license notices, with their labels.
+# Passages of common license texts, with their labels.
 NOTICES = (
     ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
      "and associated documentation files, to deal in the Software without restriction", "mit"),
+    ("The above copyright notice and this permission notice shall be included in all copies or "
+     "substantial portions of the Software", "mit"),
     ("Permission to use, copy, modify, and/or distribute this software for any purpose with or "
      "without fee is hereby granted", "isc"),
     ("Redistribution and use in source and binary forms, with or without modification, are permitted "
      "provided that the following conditions are met", "bsd"),
+    ("Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+     "and the following disclaimer in the documentation and/or other materials provided with the "
+     "distribution", "bsd"),
     ("This program is free software: you can redistribute it and/or modify it under the terms of the "
      "GNU General Public License as published by the Free Software Foundation", "gpl"),
     ("you may not use this file except in compliance with the License. You may obtain a copy of the "
      "License at", "apache"),
+    ("Unless required by applicable law or agreed to in writing, software distributed under the License is "
+     "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or "
+     "implied", "apache"),
     ("This Source Code Form is subject to the terms of the Mozilla Public License", "mpl"),
     ("This is free and unencumbered software released into the public domain", "unlicense"),
     ("This work is licensed under a Creative Commons Attribution International License", "cc-by"),
@@ -86,6 +95,18 @@ def _templates(spark: SparkSession) -> DataFrame:
     return table.withColumn("hash", hashes).drop("words").unionByName(marker)
 
 
+def _longest_in_order(hits: Column) -> Column:
+    """The most hits in a row whose template places rise, of an array of
+    (start, at) pairs."""
+    first = F.struct(F.lit(-1).alias("at"), F.lit(0).alias("run"), F.lit(0).alias("best"))
+
+    def step(so_far: Column, hit: Column) -> Column:
+        run = F.when(hit["at"] > so_far["at"], so_far["run"] + 1).otherwise(1)
+        return F.struct(hit["at"].alias("at"), run.alias("run"), F.greatest(so_far["best"], run).alias("best"))
+
+    return F.aggregate(F.array_sort(hits), first, step)["best"]
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   min_share: float = 0.6, slack: int = 3) -> DataFrame:
     """One row per document id: ``n_words``; ``n_base``, the places where a
@@ -95,8 +116,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     notices found; and ``score`` from 0 to 1, the largest share of a phrase or
     notice that was found.
 
-    A notice is found when ``min_share`` of its k-grams voted for diagonals at
-    most ``slack`` words apart.  Labels are distinct, sorted and joined by
+    A notice is found when ``min_share`` of its k-grams stand in the text in
+    their order, on diagonals at most ``slack`` words apart.  Labels are distinct, sorted and joined by
     commas, and empty if there are none.  NULL and blank texts have no words.
     Rows that repeat an id and its text count once."""
     words = docs.select(F.col(id_col).alias("_id"), license_words(F.col(text_col)).alias("_words"))
@@ -113,14 +134,15 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             .repartition("_id"))
     votes = (hits.groupBy("_id", "template", "label", "phrase", "grams",
                           (F.col("_start") - F.col("at")).alias("_diagonal"))
-             .agg(F.size(F.collect_set("_start")).alias("_votes"), F.max("_n").alias("_n")))
+             .agg(F.collect_set(F.struct(F.col("_start").alias("start"), "at")).alias("_hits"), F.max("_n").alias("_n")))
     along = Window.partitionBy("_id", "template").orderBy("_diagonal")
     apart = F.col("_diagonal") - F.lag("_diagonal").over(along) > F.when(F.col("phrase"), 0).otherwise(slack)
     spans = (votes.withColumn("_apart", F.coalesce(apart, F.lit(False)).cast("int"))
              .withColumn("_span", F.sum("_apart").over(along))
              .groupBy("_id", "template", "label", "phrase", "grams", "_span")
-             .agg(F.sum("_votes").alias("_votes"), F.min("_diagonal").alias("_at"), F.max("_n").alias("_n")))
-    share = F.least(F.col("_votes") / F.col("grams"), F.lit(1.0))
+             .agg(_longest_in_order(F.flatten(F.collect_list("_hits"))).alias("_votes"),
+                  F.min("_diagonal").alias("_at"), F.max("_n").alias("_n")))
+    share = F.col("_votes") / F.col("grams")
     real = F.col("template") != MARKER
     base = F.col("phrase") & (share == 1.0)
     found = base | (real & ~F.col("phrase") & (share >= min_share))

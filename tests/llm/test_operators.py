@@ -74,6 +74,27 @@ def test_license_scan(spark):
     assert keep(3) == (4, 1, 0, 0, "mit", "mit") and keep(4) == (3, 1, 1, 1, "cc-by", "cc-by")
 
 
+def test_notices_need_their_words_in_order(spark):
+    """Against counting, in plain Python, the template's k-grams that follow each other in the text."""
+    plain = lambda t: re.findall("[a-z]+", t.lower())
+    mpl = next(t for t, label in license_scan.NOTICES if label == "mpl")
+    w = plain(mpl)
+    texts = ["the terms of " * 8, mpl, " ".join(w[::-1]), " ".join(w[7:] + w[:7]), f"{mpl} {mpl}",
+             "the terms of " * 5 + mpl, " ".join(w[:9] + ["new"] + w[9:]), " ".join(w[:6])]
+    got = by_id(license_scan.scan_licenses(documents(spark, texts)))
+    grams = [tuple(w[i:i + 4]) for i in range(len(w) - 3)]
+    for i, text in enumerate(texts):
+        found, best, last = plain(text), 0, -1
+        run = 0
+        for k in range(len(found) - 3):
+            if (gram := tuple(found[k:k + 4])) in grams:
+                at = grams.index(gram)
+                run, last = (run + 1 if at > last else 1), at
+                best = max(best, run)
+        share = best / len(grams)
+        assert (got[i]["labels"], got[i]["score"]) == (("mpl", share) if share >= 0.6 else ("", 0.0))
+
+
 def test_near_duplicates(spark, odd_texts):
     """Small blocks, so that clusters are cut and joined again."""
     texts = odd_texts + [NEAR.replace("word10", "more"), BODY.upper()]
@@ -137,6 +158,21 @@ def test_repeated_passages(spark, odd_texts):
         assert bytes(got[i]["kept"]) == bytes(x for x, g in zip(data, gone) if not g)
 
 
+def test_previous_factors_of_sorted_suffixes():
+    """Random texts of few letters, against a search through all pairs."""
+    rng = np.random.default_rng(4)
+    shared = lambda a, b: len(os.path.commonprefix([a, b]))
+    for _ in range(30):
+        texts = ["".join(rng.choice(list("ab"), rng.integers(1, 12))) for _ in range(8)]
+        suffixes = sorted((t[k:], i) for i, t in enumerate(texts) for k in range(len(t)))
+        ids = np.array([i for _, i in suffixes])
+        common = np.array([0] + [shared(a[0], b[0]) for a, b in zip(suffixes, suffixes[1:])])
+        longest = np.array([max((shared(s, t) for t, j in suffixes if j < i), default=0) for s, i in suffixes])
+        for least in (1, 3):
+            got = substring_dedup.previous_factors(ids, common, least)
+            assert got.tolist() == np.where(longest >= least, longest, 0).tolist()
+
+
 def test_repeated_passages_with_repeated_and_missing_ids(spark):
     """Rows of one id don't repeat each other; rows without an id stay whole."""
     rows = [(7, BODY), (7, BODY), (2**60 + 1, BODY), (None, BODY), (9, None)]
