@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from layerhouse.session import configure
 
 TABLES = ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12",
-          "erp_loc_a101", "erp_px_cat_g1v2", "extract_lines")
+          "erp_loc_a101", "erp_px_cat_g1v2", "extract_lines", "crm_backorders")
 
 
 @pytest.fixture(scope="session")
