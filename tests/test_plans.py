@@ -3,9 +3,12 @@ pipelines, no table funnelled into one partition, filters at the scan."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from layerhouse.plans import checks as K
+from layerhouse.plans import models as M
 from layerhouse.plans import reports as R
 from layerhouse.plans import warehouse as W
 
@@ -107,3 +110,15 @@ def test_detectors_see_a_global_window(spark, small_dir, capsys):
     # detector must see that exchange, or the checks above prove nothing
     text = plan_text(R.daily_revenue_moving_average(spark, small_dir), capsys)
     assert unpartitioned_windows(text) != []
+
+
+def test_purchases_are_summed_before_customers_are_looked_up(spark, small_dir, capsys):
+    per = R.purchases_per_customer(W.silver_customers(spark, small_dir), W.silver_sales(spark, small_dir), dt.date(2025, 6, 1))
+    tree = plan_text(per, capsys).split("\n\n")[0]
+    # From the join down to the sales lines: both sums, each in two steps.
+    lines_side = tree[tree.index("Join"):].split("Scan")[0]
+    assert lines_side.count("Aggregate") == 4
+
+
+def test_segments_are_read_without_summing_sales_again(spark, small_dir, capsys):
+    assert "Scan parquet" not in plan_text(M.customer_segments(spark, small_dir), capsys)
