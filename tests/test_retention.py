@@ -20,7 +20,7 @@ from tests.conftest import assert_same_rows, duck, rows_of_spark
 def test_counts_match_sql(spark, data_root, folder, as_of):
     source = os.path.join(data_root, folder)
     con = duck(source)
-    con.execute(f"CREATE VIEW crm_backorders AS SELECT * FROM '{source}/crm_backorders.parquet'")
+    con.execute(f"CREATE OR REPLACE VIEW crm_backorders AS SELECT * FROM '{source}/crm_backorders.parquet'")
     assert_same_rows(retention.expire_customer_data(spark, source, as_of), con,
                      retention.expire_customer_data_sql(as_of))
 
