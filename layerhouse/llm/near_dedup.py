@@ -12,10 +12,11 @@ what links connect.
    four keys, each leaving out one value, and such a pair always shares a key.
    A pair at similarity 0.8 differs in 12.8 values on average, and in over 31
    with a probability near 1e-8.
-3. Documents that share keys, directly or through others, form a cluster.  In
-   each cluster the signatures are compared, and only documents that pairs within
-   31 errors connect stay together.
-4. In each remaining cluster the full sets are compared.  A search from document to
+3. The signatures of documents that share a key are compared, and documents that
+   pairs within 31 errors connect form a cluster.  Keys that documents share by
+   chance, ever more in a growing table, thus connect nothing.  The documents of a
+   frequent key are cut into blocks as below.
+4. In each cluster the full sets are compared.  A search from document to
    document compares each only with those that no link has reached yet, so a
    large group of near copies needs no list of its pairs.  Clusters too large
    for a task are cut into blocks; each pair of blocks is searched by a task
@@ -46,8 +47,8 @@ CHUNK = 4
 ERRORS = 2 * VALUES // CHUNK - 1
 DOCUMENTS_AT_ONCE = 128
 
-# Larger clusters are compared by their texts at once.
-SIGNATURES_AT_ONCE = 20_000
+# Documents of one key in a block.
+SIGNATURES_AT_ONCE = 10_000
 
 # Values that a hash of ids can take in the filter of texts; a bound on its size.
 ID_HASHES = 2**20
@@ -98,12 +99,12 @@ def _signatures(words: int):
     return run
 
 
-def _connected_signatures(cluster: pd.DataFrame) -> pd.DataFrame:
-    """Rows (src, signature) of a cluster, divided into those that pairs within ``ERRORS`` errors
-    connect; documents that none connects are left out."""
-    cluster = cluster.sort_values("src", ignore_index=True)
-    signed = np.frombuffer(b"".join(cluster["signature"]), np.uint16).reshape(len(cluster), VALUES)
-    first, waiting = np.arange(len(cluster)), np.arange(len(cluster))
+def _connected_signatures(group: pd.DataFrame) -> pd.DataFrame:
+    """Rows (src, cluster) of a group of signatures, divided into those that pairs within ``ERRORS``
+    errors connect; documents that none connects are left out."""
+    ids, order = group["src"].to_numpy(), np.argsort(group["src"].to_numpy())
+    ids, signed = ids[order], _values(group["signature"])[order]
+    first, waiting = np.arange(len(ids)), np.arange(len(ids))
     while len(waiting):
         seed, waiting = waiting[0], waiting[1:]
         reached = [seed]
@@ -112,9 +113,45 @@ def _connected_signatures(cluster: pd.DataFrame) -> pd.DataFrame:
             first[waiting[near]] = seed
             reached.extend(waiting[near])
             waiting = waiting[~near]
-    ids = cluster["src"].to_numpy()
     kept = np.bincount(first, minlength=len(first))[first] > 1
-    return pd.DataFrame({"src": ids[kept], "cluster": ids[first[kept]], "n_shingles": cluster["n_shingles"].to_numpy()[kept]})
+    return pd.DataFrame({"src": ids[kept], "cluster": ids[first[kept]]})
+
+
+def _values(signature: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(signature), np.uint16).reshape(len(signature), VALUES)
+
+
+def _whole_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches``, sorted by part, in frames that divide no part."""
+    held: list[pd.DataFrame] = []  # of the last part, whose rows may go on in the next batch
+    for batch in batches:
+        if not len(batch):
+            continue
+        last = batch["part"].iloc[-1]
+        if not held or held[0]["part"].iloc[0] != last:
+            ready = batch["part"] != last
+            if held or ready.any():
+                yield pd.concat([*held, batch[ready]], ignore_index=True)
+            held, batch = [], batch[~ready]
+        held.append(batch)
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def _near_signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows (part, src, signature), sorted by part, become links (src, cluster) within each part."""
+    for rows in _whole_parts(batches):
+        part, ids, signed = rows["part"].to_numpy(), rows["src"].to_numpy(), _values(rows["signature"])
+        starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+        sizes = np.diff(starts, append=len(part))
+        first = np.repeat(starts, sizes)
+        near = (signed != signed[first]).sum(axis=1) <= ERRORS
+        # Most parts are pairs, or all near their first document.
+        settled = (sizes == 2) | np.logical_and.reduceat(near, starts)
+        linked = near & np.repeat(settled & np.logical_or.reduceat(near & (first != np.arange(len(part))), starts), sizes)
+        yield pd.DataFrame({"src": ids[linked], "cluster": ids[first[linked]]})
+        for start, size in zip(starts[~settled], sizes[~settled]):
+            yield _connected_signatures(rows.iloc[start:start + size])
 
 
 def linked_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -173,25 +210,21 @@ def _search(words: int, percent: int):
                 start = end
             return pd.DataFrame({"part": rows["part"], "src": ids, "dst": ids[np.concatenate(found)]})
 
-        held: list[pd.DataFrame] = []  # of the last part, whose rows may go on in the next batch
-        for batch in batches:
-            if not len(batch):
-                continue
-            last = batch["part"].iloc[-1]
-            if held and held[0]["part"].iloc[0] != last:
-                ready = batch["part"] != last
-                yield links(pd.concat([*held, batch[ready]]))
-                held, batch = [], batch[~ready]
-            elif not held and batch["part"].iloc[0] != last:
-                ready = batch["part"] != last
-                yield links(batch[ready])
-                batch = batch[~ready]
-            held.append(batch)
-        if held:
-            yield links(pd.concat(held))
+        for whole in _whole_parts(batches):
+            yield links(whole)
     return run
 
 
+def _in_blocks(rows: DataFrame, id_col: str) -> DataFrame:
+    """``rows`` of groups (``group``) cut into ``blocks`` each, once for every pair of blocks that the
+    row belongs to, named by ``part``."""
+    block = F.pmod(F.xxhash64(id_col), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    pair = F.struct(F.least("block", "other"), F.greatest("block", "other"))
+    return (rows.withColumn("block", block).withColumn("other", other)
+            .withColumn("part", F.xxhash64("group", pair)).drop("group", "block", "other"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     similarity: float = 0.8, block_shingles: int = 4_000_000) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles`` (size of its set),
@@ -212,26 +245,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = (signed.where("n_shingles > 0").groupBy(*same)
             .agg(F.min("id").alias("rep"), F.first("keys").alias("keys"), F.first("signature").alias("signature")))
     # Dealt once, for both the grouping and the join.
-    keyed = sets.select("rep", F.explode("keys").alias("key")).repartition("key")
-    hubs = keyed.groupBy("key").agg(F.min("rep").alias("dst"), F.max("rep").alias("_last")).where("dst < _last")
-    edges = stored(keyed.join(hubs, "key").select(F.col("rep").alias("src"), "dst").distinct(), "shared-keys")
-    clusters = connected_components(edges, edges, "src").withColumnRenamed("component", "cluster")
-
-    members = stored(clusters.join(sets.select(F.col("rep").alias("src"), "n_shingles", "signature"), "src"), "key-clusters")
-    large = members.groupBy("cluster").count().where(F.col("count") > SIGNATURES_AT_ONCE).select("cluster")
-    near = members.join(large, "cluster", "left_anti").groupBy("cluster").applyInPandas(
-        _connected_signatures, "src bigint, cluster bigint, n_shingles bigint")
-    members = stored(near.unionByName(members.join(large, "cluster", "left_semi").select(*near.columns)), "near-clusters")
+    keyed = sets.select(F.col("rep").alias("src"), F.explode("keys").alias("group")).repartition("group")
+    shared = (keyed.groupBy("group").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+              .select("group", F.ceil(F.col("_n") / SIGNATURES_AT_ONCE).cast("int").alias("blocks")))
+    candidates = _in_blocks(keyed.join(shared, "group"), "src").select("src", "part")
+    edges = stored(candidates.join(sets.select(F.col("rep").alias("src"), "signature"), "src")
+                   .repartition("part").sortWithinPartitions("part").select("part", "src", "signature")
+                   .mapInPandas(_near_signatures, "src bigint, cluster bigint").distinct(), "near-signatures")
+    edges = edges.withColumnRenamed("cluster", "dst")
+    clusters = connected_components(edges, edges, "src").withColumnRenamed("component", "group")
+    members = stored(clusters.join(sets.select(F.col("rep").alias("src"), "n_shingles"), "src"), "clusters")
 
     # Blocks of a cluster, and a part for each pair of them.
-    blocks = members.groupBy("cluster").agg(
+    blocks = members.groupBy("group").agg(
         F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("src"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pair = F.struct(F.least("block", "other"), F.greatest("block", "other"))
-    parts = (members.join(blocks, "cluster").withColumn("block", block).withColumn("other", other)
-             .select(F.col("src").alias("id"), "blocks", F.xxhash64("cluster", pair).alias("part")))
-    parts = stored(parts, "clusters")
+    parts = _in_blocks(members.join(blocks, "group"), "src").select(F.col("src").alias("id"), "blocks", "part")
+    parts = stored(parts, "parts")
     # Most texts are in no cluster; a hash of their ids keeps them out of the shuffle.
     id_hash = F.pmod(F.xxhash64("id"), F.lit(ID_HASHES))
     wanted = rows.join(F.broadcast(parts.select(id_hash.alias("_hash")).distinct()), id_hash == F.col("_hash"), "left_semi")

@@ -142,6 +142,32 @@ def test_clusters_keep_pairs_within_the_signature_distance():
     assert dict(zip(got["src"], got["cluster"])) == {i: p for i, p in enumerate(part) if part.count(p) > 1}
 
 
+def test_documents_are_linked_by_signatures_not_by_shared_keys():
+    """Each part holds documents that share a key; only near ones may be linked, wherever batches end."""
+    rng = np.random.default_rng(3)
+    signed, part = [], []
+    for p, size in enumerate((2, 2, 2, 2, 5, 9, 1, 3, 12)):
+        start = rng.integers(0, 2**16, near_dedup.VALUES, np.uint16)
+        for _ in range(size):
+            changed = start.copy()
+            changed[4 + rng.permutation(near_dedup.VALUES - 4)[:rng.integers(5, 50)]] = rng.integers(2**16)
+            signed.append(changed)
+            part.append(p)
+    rows = pd.DataFrame({"part": part, "src": range(len(part)), "signature": [v.tobytes() for v in signed]})
+    first = list(range(len(part)))
+    for _ in part:
+        for i, a in enumerate(signed):
+            for j, b in enumerate(signed):
+                if part[i] == part[j] and (a != b).sum() <= near_dedup.ERRORS:
+                    first[i] = first[j] = min(first[i], first[j])
+    wanted = {i: f for i, f in enumerate(first) if first.count(f) > 1}
+    assert 0 < len(wanted) < len(part)
+    for at_once in (1, 4, 100):
+        batches = (rows.iloc[at:at + at_once] for at in range(0, len(rows), at_once))
+        got = pd.concat(near_dedup._near_signatures(batches))
+        assert dict(zip(got["src"], got["cluster"])) == wanted
+
+
 def test_repeated_passages(spark, odd_texts):
     texts = odd_texts + [f"new start {BODY[100:260]} new end", "é" * 60, "x" + "é" * 60, BODY[:50], BODY[:49],
                          "ab" * 200, "x" + "ab" * 90 + "y", "-" * 300, "-" * 70]
