@@ -10,12 +10,16 @@ the most bought products.
 No customer is paired with the whole catalog.  Someone with k purchases in a category
 finds its ten best unbought products among the category's first k + 10, and the best
 from categories never bought in are among the first of the whole catalog.  The rows
-to score thus grow with purchases, not with customers times products.
+to score thus grow with purchases, not with customers times products.  The catalog is
+joined in blocks of consecutive places, and the first blocks, which every customer needs,
+are sent to all tasks; so only scored products are shuffled, once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerhouse.functions.cleansing import category_id, product_number, text_key
@@ -26,6 +30,7 @@ from layerhouse.sources.extracts import read_source
 LIST_LENGTH = 10
 # Weights to choose from, in purchases.
 BLEND_WEIGHTS = tuple(4.0 ** i for i in range(10))
+PLACES_IN_BLOCK = 32
 
 
 def purchases_of(sales: DataFrame) -> DataFrame:
@@ -66,6 +71,27 @@ def blend_weight(tastes: DataFrame) -> float:
     return max(zip(BLEND_WEIGHTS, fits), key=lambda f: f[1] if f[1] is not None else 0.0)[0]
 
 
+def with_first_places(customers: DataFrame, catalog: DataFrame, place: str, last: Column,
+                      keys: Sequence[str] = ()) -> DataFrame:
+    """``customers`` with each product of ``catalog`` up to the place ``last``, among
+    those with the same ``keys``."""
+    def block(of: Column) -> Column:
+        return F.floor((of - 1) / PLACES_IN_BLOCK)
+
+    blocks = (catalog.groupBy(*keys, block(F.col(place)).alias("block"))
+              .agg(F.collect_list(F.struct(F.col(place).alias("listed_place"), "product", "category_share",
+                                           "product_share")).alias("listed")))
+    wanted = customers.withColumn("last_place", last)
+    on = [*keys, "block"]
+    # One row per category at most.
+    first = wanted.withColumn("block", F.lit(0).cast("bigint")).join(F.broadcast(blocks.where("block = 0")), on)
+    later = (wanted.where(block(F.col("last_place")) > 0)
+             .withColumn("block", F.explode(F.sequence(F.lit(1).cast("bigint"), block(F.col("last_place")))))
+             .join(blocks, on))
+    return (first.unionByName(later).select(*customers.columns, "last_place", F.inline("listed"))
+            .where("listed_place <= last_place"))
+
+
 def recommend(purchases: DataFrame, products: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """The ``length`` best products for each customer of ``purchases``, or all if fewer
     remain.  Recommended are purchased products that ``products`` lists."""
@@ -78,21 +104,21 @@ def recommend(purchases: DataFrame, products: DataFrame, length: int = LIST_LENG
                     .join(customers, "sls_cust_id").join(shares, "category"))
     weight = blend_weight(tastes)
 
-    def places(count: str):
-        return F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(count) + length))
-
     def score(own):
         return ((own + weight * F.col("category_share")) / (F.col("purchases") + weight)
                 * F.col("product_share")).alias("score")
 
-    near = (tastes.drop("category_share").withColumn("category_place", places("in_category"))
-            .join(catalog, ["category", "category_place"])
+    near = (with_first_places(tastes.drop("category_share"), catalog, "category_place",
+                              F.col("in_category") + length, ["category"])
             .select("sls_cust_id", "product", score(F.col("in_category"))))
-    anywhere = (customers.withColumn("place", places("purchases")).join(catalog, "place")
+    anywhere = (with_first_places(customers, catalog, "place", F.col("purchases") + length)
                 .select("sls_cust_id", "product", score(F.lit(0))))
-    # A product found both ways keeps the score that knows the customer's taste.
-    options = (near.unionByName(anywhere).groupBy("sls_cust_id", "product").agg(F.max("score").alias("score"))
-               .join(purchases, ["sls_cust_id", "product"], "left_anti"))
+    owned = bought.select("sls_cust_id", "product", F.lit(True).alias("owned"))
+    # A product found both ways keeps the score that knows the customer's taste.  Dealt by
+    # customer, the rows serve both the grouping and the ranking.
+    options = (near.unionByName(anywhere).unionByName(owned, allowMissingColumns=True).repartition("sls_cust_id")
+               .groupBy("sls_cust_id", "product").agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
+               .where("owned IS NULL"))
     best_first = Window.partitionBy("sls_cust_id").orderBy(F.col("score").desc(), "product")
     return (options.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= length)
             .select("sls_cust_id", "rank", "product", "score"))

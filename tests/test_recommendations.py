@@ -7,6 +7,8 @@ import math
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from layerhouse.plans import recommendations as R
 from layerhouse.sources.extracts import read_source
 
@@ -67,3 +69,15 @@ def test_held_out_purchases_are_found(spark, sf_dir):
     lists = R.recommend(spark.createDataFrame(rest, "sls_cust_id bigint, product string"), products).collect()
     found = sum(held.get(r["sls_cust_id"]) == r["product"] for r in lists)
     assert found >= 0.9 * simple > 0, f"found {found}, by the simple list {simple}, of {len(held)}"
+
+
+def test_first_places_come_from_all_blocks_of_the_catalog(spark):
+    places = {"a": 100, "b": 5}
+    catalog = spark.createDataFrame([(k, f"{k}{i}", i, .5, .1) for k, n in places.items() for i in range(1, n + 1)],
+                                    "category string, product string, category_place bigint, category_share double, "
+                                    "product_share double")
+    wanted = [(1, "a", 3), (2, "a", 32), (3, "a", 33), (4, "a", 90), (5, "a", 500), (6, "b", 7), (7, "b", 40)]
+    customers = spark.createDataFrame(wanted, "sls_cust_id bigint, category string, n bigint")
+    listed = R.with_first_places(customers, catalog, "category_place", F.col("n"), ["category"])
+    got = [(r["sls_cust_id"], r["product"]) for r in listed.collect()]
+    assert sorted(got) == sorted((c, f"{k}{i}") for c, k, n in wanted for i in range(1, min(n, places[k]) + 1))
