@@ -122,3 +122,16 @@ def test_purchases_are_summed_before_customers_are_looked_up(spark, small_dir, c
 
 def test_segments_are_read_without_summing_sales_again(spark, small_dir, capsys):
     assert "Scan parquet" not in plan_text(M.customer_segments(spark, small_dir), capsys)
+
+
+def test_order_summary_reads_each_line_once(spark, capsys):
+    rows = [("A", "p1", 1), ("A", "P1 ", 2), ("A", "p2", 2), ("A", None, None), ("B", None, None), (None, "p1", 1)]
+    day = dt.date(2024, 5, 1)
+    sales = spark.createDataFrame([(*r, 2, 10, day, day) for r in rows],
+                                  "sls_ord_num string, sls_prd_key string, sls_cust_id int, sls_quantity int, "
+                                  "sls_sales int, sls_order_dt date, sls_ship_dt date")
+    summary = R.order_summary_of(sales)
+    assert "Expand" not in plan_text(summary, capsys)
+    got = {r["sls_ord_num"]: (r["line_count"], r["product_count"], r["customer_count"], r["amount"])
+           for r in summary.collect()}
+    assert got == {"A": (4, 2, 2, 40), "B": (1, 0, 0, 10)}
