@@ -68,8 +68,9 @@ def load_sales_batch(wh: Warehouse, batch: DataFrame, batch_id: str, run_id: str
         return 0
     lines = (batch.groupBy(*LINE_COLUMNS).agg(F.min("extract_ts").alias("first_extract_ts"))
              .withColumn("order_month_key", order_month_key(F.col("sls_order_dt"))))
-    # Months are bounded by the calendar: the list prunes the loaded table.
-    months = [r[0] for r in lines.select("order_month_key").distinct().collect()]
+    # Months are bounded by the calendar: the list prunes the loaded table.  They are taken
+    # from the batch itself, so that its lines are grouped only once.
+    months = [r[0] for r in batch.select(order_month_key(F.col("sls_order_dt"))).distinct().collect()]
     loaded = wh.read("silver", LOADED_TABLE, loaded_schema()).where(F.col("order_month_key").isin(months))
     keys = loaded.select(*[F.col(f"raw_{c}").alias(f"_k_{c}") for c in LINE_COLUMNS])
     new = lines.join(keys, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in LINE_COLUMNS], "left_anti")
