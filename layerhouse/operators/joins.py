@@ -6,13 +6,19 @@ lookup, a fixed list of a few dozen rows).  Every other join is left to the
 planner: adaptive execution measures both sides at run time, broadcasts a
 side only when it is under ``spark.sql.autoBroadcastJoinThreshold`` and
 otherwise sort-merge joins, splitting skewed keys.
+
+Adaptive execution sees a skewed key only once its compressed rows pass 256 MB,
+when sorting them already takes over a gigabyte in one task.  Where single keys
+are known to hold a large share of the rows, ``left_join_spread`` deals them over
+tasks before that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerhouse.functions.cleansing import text_key
@@ -40,6 +46,56 @@ def enrich(master: DataFrame, sources: Sequence[tuple[DataFrame, str, str]]) ->
     return out
 
 
+# Rows of one key that a task may get; beyond them the key is spread.
+ROWS_PER_PART = 500_000
+# Any other key holds less than about a thousandth of the rows.
+MOST_BUSY_KEYS = 1_000
+
+
+class BusyKeys(NamedTuple):
+    """Key values with very many rows, and over how many parts to spread each."""
+    values: list
+    parts: int
+
+
+def busy_keys(df: DataFrame, *keys: Column) -> list[BusyKeys]:
+    """The busy values of each of ``keys``, from one scan of all rows of ``df``.
+
+    Each task sends a small sketch of its counts.  The counts are estimates, which
+    is enough: they decide which task joins a row, never what it is joined with."""
+    top = df.agg(*[F.call_function("approx_top_k", k, F.lit(MOST_BUSY_KEYS), F.lit(10 * MOST_BUSY_KEYS)) for k in keys]).first()
+    out = []
+    for counted in top:
+        busy = [r for r in counted if r["count"] > ROWS_PER_PART]
+        parts = -(-max((r["count"] for r in busy), default=1) // ROWS_PER_PART)
+        out.append(BusyKeys([r["item"] for r in busy if r["item"] is not None], parts))
+    return out
+
+
+def left_join_spread(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, busy: BusyKeys,
+                     deal_by: Sequence[str], condition: Column | None = None, nulls_match: bool = False) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` on equal keys, and on ``condition`` if given.
+    With ``nulls_match``, NULL equals NULL.
+
+    Left rows of a busy key, or without a key, are dealt over ``busy.parts`` parts by a
+    hash of the columns ``deal_by``; the few right rows of these keys are repeated for
+    each part.  Choose columns with many values that are read later anyway."""
+    left, right = left.withColumn("_jk_l", left_key), right.withColumn("_jk_r", right_key)
+    on = F.col("_jk_l").eqNullSafe(F.col("_jk_r")) if nulls_match else F.col("_jk_l") == F.col("_jk_r")
+    if busy.parts > 1:
+        def spread(key: str) -> Column:
+            return F.col(key).isNull() | F.col(key).isin(busy.values)
+
+        dealt = F.pmod(F.xxhash64(*deal_by), F.lit(busy.parts)).cast("int")
+        left = left.withColumn("_jp_l", F.when(spread("_jk_l"), dealt).otherwise(0))
+        right = right.withColumn("_jp_r", F.explode(
+            F.when(spread("_jk_r"), F.sequence(F.lit(0), F.lit(busy.parts - 1))).otherwise(F.array(F.lit(0)))))
+        on = on & (F.col("_jp_l") == F.col("_jp_r"))
+    if condition is not None:
+        on = on & condition
+    return left.join(right, on, "left").drop("_jk_l", "_jk_r", "_jp_l", "_jp_r")
+
+
 def anti_join_text(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Rows of ``left`` whose key equals no ``right`` key, ignoring case and
     trailing spaces; a NULL key matches nothing, so it is kept."""

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerhouse.functions.cleansing import UNKNOWN_CUSTOMER, prefer
+from layerhouse.functions.cleansing import UNKNOWN_CUSTOMER, prefer, text_key
 from layerhouse.operators.history import current_versions
-from layerhouse.operators.joins import enrich, left_join_text
+from layerhouse.operators.joins import busy_keys, enrich, left_join_spread, left_join_text
 from layerhouse.operators.keys import assign_surrogate_keys
 
 DIM_CUSTOMER_COLUMNS = ["customer_key", "customer_id", "customer_number", "first_name",
@@ -95,11 +95,14 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales lines with product number and customer id swapped for the
     dimensions' surrogate keys.  Only the two key columns of each dimension
-    enter the join; order dates play no part."""
+    enter the join; order dates play no part.  A customer or product with a large
+    share of all lines is spread over tasks."""
     p = products.select(F.col("product_number").alias("_p_number"), "product_key")
     c = customers.select(F.col("customer_id").alias("_c_id"), "customer_key")
-    with_p = left_join_text(sales, p, "sls_prd_key", "_p_number")
-    with_c = with_p.join(c, with_p["sls_cust_id"] == c["_c_id"], "left")
+    product, customer = text_key("sls_prd_key"), F.col("sls_cust_id")
+    busy_products, busy_customers = busy_keys(sales, product, customer)
+    with_p = left_join_spread(sales, p, product, text_key("_p_number"), busy_products, ["sls_ord_num"])
+    with_c = left_join_spread(with_p, c, customer, F.col("_c_id"), busy_customers, ["sls_ord_num"])
     return with_c.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
