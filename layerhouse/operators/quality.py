@@ -92,6 +92,9 @@ def value_profile(df: DataFrame, col: str, table_name: str, column_name: str) ->
                     "value", "value_count"))
 
 
+WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
+
+
 def check_references(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]],
                      keep: Sequence[str]) -> DataFrame:
     """Fact rows whose key matches no row of some dimension; ``dims`` are
@@ -99,15 +102,23 @@ def check_references(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]]
     once, with one boolean flag per dimension.
 
     Each dimension contributes only its distinct keys, so the fact is never
-    multiplied by repeated dimension keys.
+    multiplied by repeated dimension keys.  Of whole numbers, 64 neighbours form
+    one row with a bit for each key that exists.  Gap-free keys are then few enough
+    rows to be broadcast for tens of millions of members, and the fact need not be
+    shuffled.
     """
     out = fact
     flags = []
     for dim, key, flag in dims:
-        keys = dim.select(F.col(key).alias(f"_ref_{flag}")).where(F.col(f"_ref_{flag}").isNotNull()).distinct()
-        keys = keys.withColumn(f"_hit_{flag}", F.lit(True))
-        out = out.join(keys, out[key] == keys[f"_ref_{flag}"], "left")
-        out = out.withColumn(flag, F.col(f"_hit_{flag}").isNull()).drop(f"_ref_{flag}", f"_hit_{flag}")
+        if dict(dim.dtypes)[key] in WHOLE_NUMBERS and dict(fact.dtypes)[key] in WHOLE_NUMBERS:
+            number = F.col(key).cast("bigint")
+            block, place = F.shiftright(number, 6), number.bitwiseAND(F.lit(63)).cast("int")
+        else:
+            block, place = F.col(key), F.lit(0)
+        keys = (dim.where(F.col(key).isNotNull()).groupBy(block.alias("_block"))
+                .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).alias("_exist")))
+        out = out.join(keys, block == F.col("_block"), "left")
+        out = out.withColumn(flag, F.coalesce(F.getbit("_exist", place) == 0, F.lit(True))).drop("_block", "_exist")
         flags.append(F.col(flag))
     cond = flags[0]
     for f in flags[1:]:

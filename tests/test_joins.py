@@ -1,4 +1,4 @@
-"""Joins in which single keys hold many rows."""
+"""Joins in which single keys hold many rows, and checks of references."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerhouse.operators import joins as J
+from layerhouse.operators.quality import check_references
 from layerhouse.plans import gold as G
 
 
@@ -56,3 +57,24 @@ def test_lines_of_one_large_customer_are_dealt_over_tasks(spark, monkeypatch, sh
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sum(r["count"] for r in parts) == 620
     assert max(r["count"] for r in parts) < 400
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_references_are_found_for_any_keys(spark, kind):
+    keys = [-65, -64, -1, 0, 1, 63, 64, 2**40, 2**63 - 1, -2**63]
+    dim = spark.createDataFrame([(k,) for k in keys + [1, None]], "k bigint").select(F.col("k").cast(kind))
+    fact = spark.createDataFrame([(k,) for k in keys + [2, -2, 62, 65, 2**40 + 1, None, None]], "k bigint")
+    found = check_references(fact.select(F.col("k").cast(kind)), [(dim, "k", "missing")], ["k"]).collect()
+    assert Counter(r["k"] and int(r["k"]) for r in found) == Counter([2, -2, 62, 65, 2**40 + 1, None, None])
+    assert all(r["missing"] for r in found)
+
+
+def test_reference_check_of_gap_free_keys_leaves_the_fact_in_place(spark):
+    """The keys alone, a million numbers, are too many to broadcast."""
+    dim = spark.range(1_000_000).select(F.col("id").alias("k"))
+    fact = spark.range(0, 3_000_000, 3).select(F.col("id").alias("k"))
+    found = check_references(fact, [(dim, "k", "missing")], ["k"])
+    assert found.count() == 666_666
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
