@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from layerhouse.functions.cleansing import int_date_violation, leading_space
 from layerhouse.operators.keys import assign_surrogate_keys
+from layerhouse.session import freeze
 
 
 def key_counts(df: DataFrame, keys: Sequence[str], count_name: str = "row_count") -> DataFrame:
@@ -145,12 +146,14 @@ def sorted_report(findings: Mapping[str, DataFrame]) -> DataFrame:
     and dates by value, text by code point, NULL first.
 
     The rows of all checks are sorted together over many tasks, so a check that
-    finds half of a large table needs no task of its own.  Columns may be
+    finds half of a large table needs no task of its own.  They are kept first,
+    as sorting reads them twice and finding them may cost far more.  Columns may be
     texts, integers, dates and booleans."""
     parts = [df.select(F.lit(name).alias("check_name"), F.array(*[_sortable(c, kind) for c, kind in df.dtypes]).alias("_order"),
                        F.array(*[F.col(c).cast("string") for c in df.columns]).alias("values"))
              for name, df in findings.items()]
-    numbered = assign_surrogate_keys(reduce(DataFrame.unionByName, parts), [F.col("check_name"), F.col("_order")], "_row")
+    found = freeze(reduce(DataFrame.unionByName, parts))
+    numbered = assign_surrogate_keys(found, [F.col("check_name"), F.col("_order")], "_row")
     starts = numbered.groupBy(F.col("check_name").alias("_check")).agg(F.min("_row").alias("_first"))
     return (numbered.join(F.broadcast(starts), F.col("check_name") == F.col("_check"))
             .select("check_name", (F.col("_row") - F.col("_first") + 1).alias("position"), "values"))

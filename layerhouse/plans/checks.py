@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from layerhouse.functions.cleansing import BIRTH_DATE_MIN, int_date_violation
 from layerhouse.operators import quality as Qy
+from layerhouse.plans import gold as G
 from layerhouse.plans import silver as S
 from layerhouse.plans import warehouse as W
 from layerhouse.plans.statements import over_layers
@@ -262,8 +263,9 @@ def validate_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_findings_report(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Every row that the silver and gold checks find, sorted and numbered for a
     person to work through after a load."""
-    silver = silver_checks(W.silver_tables(spark, source_dir), read_source(spark, source_dir, "crm_sales_details"), as_of)
-    gold = gold_checks(W.gold_tables(spark, source_dir))
+    tables = W.silver_tables(spark, source_dir)
+    silver = silver_checks(tables, read_source(spark, source_dir, "crm_sales_details"), as_of)
+    gold = gold_checks(G.build_gold(tables))
     for name, key in (("customer_key_repeated", "customer_key"), ("product_key_repeated", "product_key")):
         gold[name] = gold[name].select(key)
     return Qy.sorted_report(silver | gold)
