@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from layerhouse.operators.joins import busy_keys, left_join_spread
 from layerhouse.plans.loads import new_run
 from layerhouse.sources.store import Warehouse
 from layerhouse.streaming.jobs import LEDGER
@@ -42,7 +43,8 @@ def settle_batch(wh: Warehouse, batch: DataFrame, epoch: int, run_id: str, prefi
              .unionByName(wh.read("audit", f"{prefix}_waiting", LINES)))
     # greatest() skips NULL, hence the test for a customer.
     released = F.when(F.col("first_ts").isNotNull(), F.greatest("extract_ts", "first_ts"))
-    lines = (lines.join(known.unionByName(new), F.col("sls_cust_id") == F.col("cst_id"), "left")
+    key = F.col("sls_cust_id")
+    lines = (left_join_spread(lines, known.unionByName(new), key, F.col("cst_id"), *busy_keys(lines, key), ["sls_ord_num"])
              .select(*LINES.names, released.alias("released_ts"))).persist()
     # A line without a customer id can't be released; it need not be looked at again.
     waits = F.col("released_ts").isNull() & F.col("sls_cust_id").isNotNull()
