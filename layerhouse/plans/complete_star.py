@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerhouse.functions.cleansing import text_key
+from layerhouse.operators.joins import busy_keys, left_join_spread
 from layerhouse.operators.keys import assign_surrogate_keys
 from layerhouse.plans import warehouse as W
 from layerhouse.plans.loads import new_run
@@ -43,16 +44,18 @@ def load_members(wh: Warehouse, sales: DataFrame, products: DataFrame, customers
                  run_id: str) -> list[Commit]:
     """Store both dimensions and the fact; readers see all three change at once."""
     customer, product = F.col("sls_cust_id").cast("string"), text_key("sls_prd_key")
+    busy_customers, busy_products = busy_keys(sales, customer, product)
     staged = []
-    for name, rows, member_id, sold in (
-            ("customer", customers, F.col("customer_id").cast("string"), customer),
-            ("product", products, text_key("product_number"), product)):
+    for name, rows, member_id, sold, busy in (
+            ("customer", customers, F.col("customer_id").cast("string"), customer, busy_customers),
+            ("product", products, text_key("product_number"), product, busy_products)):
         members = dimension_members(rows, member_id, sales.select(sold), f"{name}_key")
         version, count = wh.stage(members, "gold", MEMBERS[name], run_id)
         staged.append(("gold", MEMBERS[name], version, count))
         keys = wh.spark.read.parquet(wh.table_path("gold", MEMBERS[name], version)).select(
             f"{name}_key", F.col("member_id").alias("_member"))
-        sales = sales.join(keys, sold.eqNullSafe(F.col("_member")), "left").drop("_member")
+        sales = left_join_spread(sales, keys, sold, F.col("_member"), busy, ["sls_ord_num"],
+                                 nulls_match=True).drop("_member")
     version, count = wh.stage(sales, "gold", LINES, run_id)
     return wh.commit(run_id, [*staged, ("gold", LINES, version, count)])
 
