@@ -1,9 +1,9 @@
 """Left equi-joins on text keys that compare ignoring case and trailing
 spaces, and the star-schema joins built on them.
 
-Only a side with a proven size bound is broadcast explicitly (the category
-lookup, a fixed list of a few dozen rows).  Every other join is left to the
-planner: adaptive execution measures both sides at run time, broadcasts a
+Only a side with a proven size bound is broadcast explicitly: the category
+lookup, a fixed list of a few dozen rows, and tables that were counted
+before.  Every other join is left to the planner: adaptive execution measures both sides at run time, broadcasts a
 side only when it is under ``spark.sql.autoBroadcastJoinThreshold`` and
 otherwise sort-merge joins, splitting skewed keys.
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerhouse.functions.cleansing import text_key
@@ -37,6 +37,46 @@ def left_join_text(left: DataFrame, right: DataFrame, left_key: str, right_key:
     return joined.drop(lk, rk)
 
 
+# What every executor can hold of one table besides its other work.
+MOST_BROADCAST_BYTES = 400_000_000
+
+
+def few_enough_to_broadcast(df: DataFrame) -> bool:
+    """Whether a table of a text key and a number can go to every executor.
+
+    The planner doesn't know the size of frozen rows, so it would shuffle the other
+    side of their join, however large, before it finds that they are few."""
+    return 100 * df.count() <= MOST_BROADCAST_BYTES
+
+
+def ids_lie_close(members: DataFrame, member_id: str) -> bool:
+    """Whether ``look_up_number`` can send ``members`` to every executor."""
+    n, blocks = members.agg(F.count(member_id), F.approx_count_distinct(F.shiftright(member_id, 6))).first()
+    return 9 * n + 200 * blocks <= MOST_BROADCAST_BYTES
+
+
+def look_up_number(left: DataFrame, members: DataFrame, left_id: str, member_id: str, number: str) -> DataFrame:
+    """``left`` LEFT JOIN the ids and numbers (never NULL) of ``members`` on equal ids,
+    which are whole numbers; adds ``number``.
+
+    64 neighbouring ids form one row with a map from id to number, about nine bytes a
+    member.  Tens of millions of members can so be broadcast, and ``left`` isn't
+    shuffled, however many rows an id has there.  Further members with the same id
+    go to rows of their own."""
+    def place(of: str) -> Column:
+        return F.col(of).bitwiseAND(F.lit(63)).cast("tinyint")
+
+    same_id = Window.partitionBy("_block", member_id).orderBy(number)
+    blocks = (members.where(F.col(member_id).isNotNull())
+              .select(F.shiftright(member_id, 6).alias("_block"), member_id, number)
+              .repartition("_block").withColumn("_nth", F.row_number().over(same_id))
+              .groupBy("_block", "_nth")
+              .agg(F.map_from_entries(F.collect_list(F.struct(place(member_id), number))).alias("_numbers")).drop("_nth"))
+    found = F.element_at("_numbers", place(left_id))
+    on = (F.shiftright(left_id, 6) == F.col("_block")) & found.isNotNull()
+    return left.join(F.broadcast(blocks), on, "left").withColumn(number, found).drop("_block", "_numbers")
+
+
 def enrich(master: DataFrame, sources: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
     """Chain of left joins on text keys: ``sources`` are
     (source, master_key, source_key)."""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from layerhouse.functions.cleansing import UNKNOWN_CUSTOMER, prefer, text_key
 from layerhouse.operators.history import current_versions
-from layerhouse.operators.joins import busy_keys, enrich, left_join_spread, left_join_text
+from layerhouse.operators.joins import (busy_keys, enrich, few_enough_to_broadcast, ids_lie_close,
+                                        left_join_spread, left_join_text, look_up_number)
 from layerhouse.operators.keys import assign_surrogate_keys
 
 DIM_CUSTOMER_COLUMNS = ["customer_key", "customer_id", "customer_number", "first_name",
@@ -95,14 +96,22 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales lines with product number and customer id swapped for the
     dimensions' surrogate keys.  Only the two key columns of each dimension
-    enter the join; order dates play no part.  A customer or product with a large
-    share of all lines is spread over tasks."""
+    enter the join; order dates play no part.
+
+    The lines, by far the most rows, stay where they are while the keys of a dimension
+    can be broadcast.  Otherwise they are shuffled, and a customer or product with a
+    large share of all lines is spread over tasks."""
     p = products.select(F.col("product_number").alias("_p_number"), "product_key")
     c = customers.select(F.col("customer_id").alias("_c_id"), "customer_key")
     product, customer = text_key("sls_prd_key"), F.col("sls_cust_id")
-    busy_products, busy_customers = busy_keys(sales, product, customer)
-    with_p = left_join_spread(sales, p, product, text_key("_p_number"), busy_products, ["sls_ord_num"])
-    with_c = left_join_spread(with_p, c, customer, F.col("_c_id"), busy_customers, ["sls_ord_num"])
+    if few_enough_to_broadcast(p):
+        with_p = left_join_text(sales, p, "sls_prd_key", "_p_number", broadcast_right=True)
+    else:
+        with_p = left_join_spread(sales, p, product, text_key("_p_number"), *busy_keys(sales, product), ["sls_ord_num"])
+    if ids_lie_close(c, "_c_id"):
+        with_c = look_up_number(with_p, c, "sls_cust_id", "_c_id", "customer_key")
+    else:
+        with_c = left_join_spread(with_p, c, customer, F.col("_c_id"), *busy_keys(sales, customer), ["sls_ord_num"])
     return with_c.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

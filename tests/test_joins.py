@@ -78,3 +78,31 @@ def test_reference_check_of_gap_free_keys_leaves_the_fact_in_place(spark):
     found.collect()
     plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_numbers_are_looked_up_like_a_left_join(spark):
+    ids = [-65, -64, -1, 0, 1, 1, 1, 62, 63, 63, 64, 2**40, 2**63 - 1, -2**63, None]
+    members = spark.createDataFrame([(k, n) for n, k in enumerate(ids)], "k bigint, n bigint")
+    left = spark.createDataFrame([(k, i) for i, k in enumerate(ids + [2, -2, 65, 2**40 + 1])], "id bigint, i int")
+    found = J.look_up_number(left, members, "id", "k", "n")
+    assert found.columns == ["id", "i", "n"]
+    assert Counter(found.collect()) == Counter(left.join(members, left["id"] == members["k"], "left").drop("k").collect())
+
+
+def sold_lines(spark):
+    return lines(spark).select(
+        F.col("id").cast("string").alias("sls_ord_num"), F.format_string("P%d ", F.col("id") % 3).alias("sls_prd_key"), F.col("cust").alias("sls_cust_id"),
+        *[F.lit(None).cast("date").alias(c) for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")],
+        *[F.lit(1).alias(c) for c in ("sls_sales", "sls_quantity", "sls_price")], F.lit(0).alias("dwh_create_date"))
+
+
+def test_fact_leaves_its_lines_in_place_whatever_the_planner_knows(spark, monkeypatch, shuffled_joins):
+    products = spark.createDataFrame([("p1", 1), ("P1", 2)], "product_number string, product_key bigint")
+    customers = spark.createDataFrame([(7, 70), (8, 80), (8, 81)], "customer_id bigint, customer_key bigint")
+    fact = G.fact_sales(sold_lines(spark), products, customers)
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 2
+    monkeypatch.setattr(J, "MOST_BROADCAST_BYTES", 0)
+    shuffled = G.fact_sales(sold_lines(spark), products, customers)
+    assert "SortMergeJoin" in shuffled._jdf.queryExecution().executedPlan().toString()
+    assert Counter(fact.collect()) == Counter(shuffled.collect())
